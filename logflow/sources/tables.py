@@ -17,8 +17,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data. A scan of them that yields fewer splits
+# than the cluster has cores (a few files with one row group each) is spread
+# over the cores before the CPU-heavy parsing; a scan of many files already
+# has enough splits and is left alone.
+GROWING_TABLES = ("messages", "log_lines")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its fixed schema."""
     configure_session(spark)
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    if name in GROWING_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
