@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions.text import escape_json_text
 from logflow.operators.decode import decode_messages, format_log_rows
+from logflow.schema import MESSAGES
 from logflow.sources.tables import read_table
 from tests import reference_impl as ref
 
@@ -144,7 +145,8 @@ def test_unescaped_law(spark, sf001):
 
 
 def test_one_parse_no_udf_no_shuffle(spark, sf001):
-    messages = read_table(spark, sf001, "messages")
+    # A plain scan: the decode itself must add no shuffle.
+    messages = spark.read.schema(MESSAGES).parquet(f"{sf001}/messages.parquet")
     ok_only = format_log_rows(messages).where(F.col("status") == "ok")
     plan = ok_only._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
