@@ -67,19 +67,19 @@ def _month_number(abbrev: Column) -> Column:
     return F.element_at(mapping, abbrev)
 
 
-def infer_syslog_timestamp(time_text: Column, reference: Column) -> Column:
-    """Give a yearless syslog time a year, relative to a reference instant.
+def infer_syslog_timestamp(time_text: Column, anchor: Column) -> Column:
+    """Give a yearless syslog time a year, relative to an anchor instant (a file's landing time).
 
-    Candidates are the same month, day and time in the reference's year minus
+    Candidates are the same month, day and time in the anchor's year minus
     one, the same year and plus one (UTC); impossible dates drop out. The
-    result is the latest candidate no later than the reference plus one day,
+    result is the latest candidate no later than the anchor plus one day,
     or NULL when there is none.
     """
     parts = [F.regexp_extract(time_text, _TIME_TEXT, i) for i in range(1, 6)]
     month = _month_number(parts[0])
     day, hour, minute, second = [p.cast("int") for p in parts[1:]]
-    year = F.year(reference)
-    limit = reference + F.expr("INTERVAL 1 DAY")
+    year = F.year(anchor)
+    limit = anchor + F.expr("INTERVAL 1 DAY")
     candidates = []
     for offset in (-1, 0, 1):
         ts = F.try_make_timestamp(year + F.lit(offset), month, day, hour, minute,

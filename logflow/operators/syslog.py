@@ -47,10 +47,10 @@ def unmatched_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.where(~F.coalesce(syslog_matches(F.col(value_col)), F.lit(False)))
 
 
-def with_syslog_timestamp(records: DataFrame, reference_col: str,
+def with_syslog_timestamp(records: DataFrame, anchor_col: str,
                           time_col: str = "time", out_col: str = "parsed_time") -> DataFrame:
-    """Add ``out_col``: the syslog time given a year relative to ``reference_col``."""
-    return records.withColumn(out_col, infer_syslog_timestamp(F.col(time_col), F.col(reference_col)))
+    """Add ``out_col``: the syslog time given a year relative to ``anchor_col``."""
+    return records.withColumn(out_col, infer_syslog_timestamp(F.col(time_col), F.col(anchor_col)))
 
 
 def with_file_kind(files: DataFrame, path_col: str = "path") -> DataFrame:

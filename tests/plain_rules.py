@@ -94,15 +94,15 @@ def parse_line(line):
     return time, host, ident, pid, message
 
 
-def infer_year(time_text, reference):
+def infer_year(time_text, anchor):
     m = re.fullmatch(r"([A-Za-z]+) +(\d{1,2}) +(\d{2}):(\d{2}):(\d{2})", time_text)
     if not m or m.group(1) not in MONTHS:
         return None
     month = MONTHS.index(m.group(1)) + 1
     day, hh, mm, ss = (int(x) for x in m.groups()[1:])
-    limit = reference + timedelta(days=1)
+    limit = anchor + timedelta(days=1)
     best = None
-    for year in (reference.year - 1, reference.year, reference.year + 1):
+    for year in (anchor.year - 1, anchor.year, anchor.year + 1):
         try:
             ts = datetime(year, month, day, hh, mm, ss)
         except ValueError:

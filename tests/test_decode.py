@@ -10,7 +10,7 @@ from logflow.functions.text import escape_json_text
 from logflow.operators.decode import decode_messages, format_log_rows
 from logflow.schema import MESSAGES
 from logflow.sources.tables import read_table
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 MESSAGE_CASES = [
     ('{"host":"a"}', "ok", None, "a"),
@@ -111,7 +111,7 @@ def test_event_times(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_format_log_rows_matches_reference(spark, data_root, folder):
+def test_format_log_rows_matches_plain_rules(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")

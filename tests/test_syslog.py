@@ -9,7 +9,7 @@ from logflow.operators.records import route
 from logflow.operators.syslog import parse_syslog, unmatched_lines
 from logflow.plans import lines as line_jobs
 from logflow.sources.tables import read_table
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 LINES = [
     ("Jan  5 06:25:01 web1 sshd[812]: Failed password for root",
@@ -64,7 +64,7 @@ def test_year_inference(spark):
         assert got[i] == expected, YEARS[i]
 
 
-def test_parse_matches_reference_on_tables(spark, sf001):
+def test_parse_matches_plain_rules_on_tables(spark, sf001):
     lines = read_table(spark, sf001, "log_lines")
     got = line_jobs.parse_syslog_lines(spark, sf001).toPandas()
     src = lines.toPandas()
@@ -81,7 +81,7 @@ def test_parse_matches_reference_on_tables(spark, sf001):
     assert quarantined + len(got) == len(src)
 
 
-def test_year_matches_reference_on_tables(spark, sf001):
+def test_year_matches_plain_rules_on_tables(spark, sf001):
     got = line_jobs.infer_syslog_year(spark, sf001).toPandas()
     lines = read_table(spark, sf001, "log_lines").toPandas()
     files = read_table(spark, sf001, "log_files").toPandas().set_index("file_id")
