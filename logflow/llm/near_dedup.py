@@ -7,10 +7,10 @@
    the size of the set, and most texts need a single round.
 2. Texts with equal sets are collapsed to the smallest id at once.
 3. Runs of bins (bands) that agree make texts candidates. Within a band value
-   each text is first compared with the smallest id only, so a group of any
-   size costs one comparison per member. Where this leaves a band value with
-   several components, texts of different components are compared as well,
-   unless the shingles they share with any text are too few for a link.
+   each text is first compared with the most central one only, so a group of
+   any size costs one comparison per member. Where this leaves a band value with
+   several components, their texts are compared across components as well, but
+   only pairs that share one of their rarest shingles, as all similar ones do.
 4. Candidates are confirmed on their full shingle sets, and the confirmed
    links are followed to connected components.
 """
@@ -115,6 +115,29 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
+def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar enough; no other pair is.
+
+    With every set in the same order, rarest shingles first, similar sets must
+    share one of their first few. Where that one stands bounds what can follow.
+    """
+    entries = sets.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    repeated = entries.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = (entries.join(repeated, "shingle").groupBy("id", "component", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+               # Shingles of no other set come first and match nothing.
+               .withColumn("alone", F.col("n") - F.size("common")))
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("alone")
+    heads = (ordered.select("id", "component", "n", "alone",
+                            F.posexplode(F.slice("common", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))))
+             .select("id", "component", "n", F.col("col.shingle").alias("shingle"),
+                     (F.col("n") - F.col("alone") - F.col("pos")).alias("rest")))
+    a, b = heads.alias("a"), heads.alias("b")
+    return (a.join(b, "shingle").where("a.id > b.id and a.component <> b.component")
+            .where((100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.n") + F.col("b.n")))
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id): one row per document.
@@ -137,36 +160,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     originals = usable.groupBy("n", "h1", "h2").agg(F.min("id").alias("original"))
     keys = (usable.join(originals, ["n", "h1", "h2"]).where("id = original")
             .select("id", "n", F.explode("bands").alias("band")))
-    pivots = (keys.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-              .where("pivot < last").select("band", "pivot"))
+    repeated = (keys.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                .where("low < high").select("band"))
     # Only bands that several texts share go on.
-    shared = keys.join(pivots, "band").checkpoint()
+    shared = keys.join(repeated, "band").checkpoint()
     involved = shared.select("id").distinct()
     sets = map_columns(
         docs.join(involved, "id", "left_semi"), partial(_set_columns, size=shingle_words),
         f"id {id_type}, shingles array<long>").dropDuplicates(["id"]).checkpoint()
 
-    stars = shared.where("id > pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = _confirm(stars, sets, percent).checkpoint()
-    groups = smallest_reachable(links, "a", "b")
-
-    # Shingles that no other candidate has cannot be common to any pair. The rest
-    # bound every overlap of a text, which rules out most of the open pairs.
+    # The text with the largest share of shingles that others have is central.
     own = (sets.select("id", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id"))
            .where("texts = 1").groupBy("id").agg(F.count("*").alias("own")))
-    placed = (shared.join(groups, shared.id == groups.node, "left").join(own, "id", "left")
-              .select("band", "id", "n", "pivot", F.coalesce("component", "id").alias("component"),
-                      (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")))
+    share = 1 - F.coalesce("own", F.lit(0)) / F.col("n")
+    pivots = shared.join(own, "id", "left").groupBy("band").agg(
+        F.max(F.struct(share.alias("share"), "id"))["id"].alias("pivot"))
+    stars = shared.join(pivots, "band").where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    links = _confirm(stars, sets, percent).checkpoint()
+    groups = smallest_reachable(links, "a", "b")
+
+    placed = (shared.join(groups, shared.id == groups.node, "left")
+              .select("band", "id", F.coalesce("component", "id").alias("component")))
     split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band"))
-    open_bands = placed.join(split, "band", "left_semi")
-    a, b = open_bands.alias("a"), open_bands.alias("b")
-    most = F.least("a.common", "b.common")
-    across = (a.join(b, "band")
-              .where("a.id > b.id and a.component <> b.component and b.id <> a.pivot")
-              .where(100 * most >= percent * (F.col("a.n") + F.col("b.n") - most))
-              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+    unsettled = placed.join(split, "band", "left_semi").select("id", "component").distinct()
+    across = _possible_pairs(sets.join(unsettled, "id"), percent)
     links = links.union(_confirm(across, sets, percent))
     copies = usable.join(originals, ["n", "h1", "h2"]).select(F.col("id").alias("a"), F.col("original").alias("b"))
     components = smallest_reachable(links.union(copies), "a", "b")
