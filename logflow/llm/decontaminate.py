@@ -3,8 +3,9 @@
 1. One pass counts in how many documents each benchmark word occurs. The
    rarest words of every item form the vocabulary.
 2. Documents are read as overlapping passages, weighted by inverse document
-   frequency. A randomised range finder for their singular vectors needs one
-   more pass: every partition adds up its share of a small matrix.
+   frequency. A randomised range finder for their singular vectors takes one
+   pass over a bounded sample: every partition adds up its share of a small
+   matrix.
 3. In a third pass, passages and items meet in the latent space. Where their
    cosine is high, the longest common subsequence of words decides; a looser
    match counts when the item's answer is there as well.
@@ -28,9 +29,12 @@ from logflow.llm.texts import map_columns, share_package
 
 ITEMS_PER_BLOCK = 5000
 RARE_WORDS = 12
-DIMENSIONS = 64
+DIMENSIONS = 128
+# The latent space is fitted on about this many documents, chosen by a hash of
+# their text. Word counts and the search itself always cover all of them.
+FIT_DOCUMENTS = 20_000
 PASSAGE_STEP = 16  # words; passages are twice as long and overlap by half
-MIN_COSINE = 0.5
+MIN_COSINE = 0.3
 # Share of an item's words that must occur in order: alone, or with its answer.
 MIN_COMMON = 0.75
 MIN_COMMON_WITH_ANSWER = 0.6
@@ -192,7 +196,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
         weights = np.log((counts[-1] + 2) / (np.array([counts[known[word]] for word in index]) + 1))
         weights = weights.astype(np.float32)
         random = np.random.default_rng(0).standard_normal((len(index), min(DIMENSIONS, len(index))), np.float32)
-        products = _sum_over(texts, partial(_add_products, shared=spark.sparkContext.broadcast((index, weights, random))),
+        share = int(1_000_000 * min(1, FIT_DOCUMENTS / max(counts[-1], 1)))
+        sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+        products = _sum_over(sample, partial(_add_products, shared=spark.sparkContext.broadcast((index, weights, random))),
                              random.shape)
         # The items' own vectors belong to the space even if the corpus lacks them.
         own = np.zeros((len(items), len(index)))
