@@ -94,7 +94,8 @@ def fit(rows: list[tuple[str | None, int]]) -> dict | None:
 
     None when either label is missing: there is nothing to tell apart.
     """
-    learn, calibrate = rows[::2], rows[1::2]
+    ordered = sorted(rows, key=lambda row: bool(row[1]))  # halves each label
+    learn, calibrate = ordered[::2], ordered[1::2]
     if len({bool(label) for _, label in learn}) < 2 or len({bool(label) for _, label in calibrate}) < 2:
         return None
     contexts: dict[bool, set] = {True: set(), False: set()}
