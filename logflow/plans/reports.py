@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logflow.functions.text import lower_trim, mask_digits
@@ -30,9 +30,10 @@ SILENCE_WINDOW = timedelta(days=7)
 LAG_BUCKETS = [("ahead", 0), ("under_1m", 60), ("under_1h", 3600), ("under_1d", 86400)]
 
 
-def _decoded(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+def _decoded(spark: SparkSession, data_dir: str, columns: list[str],
+             where: Column | None = None) -> DataFrame:
     (messages,) = tables(spark, data_dir, "messages")
-    return decoded_ok_rows(messages, columns)
+    return decoded_ok_rows(messages, columns, where=where)
 
 
 def host_day_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +107,9 @@ def unknown_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_search(spark: SparkSession, data_dir: str, term: str = SEARCH_TERM) -> DataFrame:
     """Decoded messages containing ``term``, ignoring case."""
-    rows = _decoded(spark, data_dir, ["host", "ident", "time_stamp", "message"])
-    return rows.where(F.contains(F.lower("message"), F.lower(F.lit(term)))).select(
+    rows = _decoded(spark, data_dir, ["host", "ident", "time_stamp", "message"],
+                    F.contains(F.lower("message"), F.lower(F.lit(term))))
+    return rows.select(
         "msg_id", "host", "ident", "time_stamp", "message")
 
 
@@ -141,9 +143,9 @@ def sender_host_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_text_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded rows whose syslog time text disagrees with their timestamp."""
-    rows = _decoded(spark, data_dir, ["time_original", "time_stamp"])
-    rows = rows.where(F.col("time_original").isNotNull() & F.col("time_stamp").isNotNull())
-    return rows.where(syslog_time_text(F.col("time_stamp")) != F.col("time_original")).select(
+    rows = _decoded(spark, data_dir, ["time_original", "time_stamp"],
+                    syslog_time_text(F.col("time_stamp")) != F.col("time_original"))
+    return rows.select(
         "msg_id", "time_original", "time_stamp")
 
 

@@ -8,7 +8,7 @@ attacker's or one host's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.text import basename
@@ -34,14 +34,19 @@ FAIL2BAN_IDENT = "fail2ban.actions"
 FAIL2BAN_FILE = "fail2ban.log"
 
 
-def _decoded(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+def _decoded(spark: SparkSession, data_dir: str, columns: list[str],
+             where: Column | None = None) -> DataFrame:
     (messages,) = tables(spark, data_dir, "messages")
-    return decoded_ok_rows(messages, columns)
+    return decoded_ok_rows(messages, columns, where=where)
 
 
-def failed_logins(rows: DataFrame) -> DataFrame:
-    """sshd failed-password rows with user, ip and day."""
-    failed = rows.where((F.col("ident") == "sshd") & F.col("message").rlike(FAILED_PASSWORD))
+def _logged(ident: str, *patterns: str) -> Column:
+    """Messages of one program that match any of the patterns."""
+    return (F.col("ident") == ident) & F.col("message").rlike("|".join(patterns))
+
+
+def failed_logins(failed: DataFrame) -> DataFrame:
+    """User, ip and day of sshd failed-password rows."""
     return failed.select(
         "msg_id", "host_key", "publish_time",
         F.regexp_extract("message", FAILED_PASSWORD, 2).alias("user"),
@@ -52,7 +57,8 @@ def failed_logins(rows: DataFrame) -> DataFrame:
 
 def failed_ssh_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed SSH password attempts per source ip and day."""
-    rows = _decoded(spark, data_dir, ["host_key", "ident", "message", "time_stamp", "publish_time"])
+    rows = _decoded(spark, data_dir, ["host_key", "ident", "message", "time_stamp", "publish_time"],
+                    _logged("sshd", FAILED_PASSWORD))
     fine = (failed_logins(rows).groupBy("ip", "day", "user", "host_key")
             .agg(F.count(F.lit(1)).alias("n")))
     return fine.groupBy("ip", "day").agg(
@@ -62,11 +68,10 @@ def failed_ssh_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attacked_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account names SSH attackers try, with distinct sources and hosts."""
-    rows = _decoded(spark, data_dir, ["host_key", "ident", "message"])
-    sshd = rows.where(F.col("ident") == "sshd")
+    rows = _decoded(spark, data_dir, ["host_key", "ident", "message"],
+                    _logged("sshd", FAILED_PASSWORD, INVALID_USER))
     failed = F.col("message").rlike(FAILED_PASSWORD)
-    invalid = F.col("message").rlike(INVALID_USER)
-    attempts = sshd.where(failed | invalid).select(
+    attempts = rows.select(
         "host_key",
         F.when(failed, F.regexp_extract("message", FAILED_PASSWORD, 2))
         .otherwise(F.regexp_extract("message", INVALID_USER, 1)).alias("user"),
@@ -81,8 +86,7 @@ def attacked_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sudo_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commands run through sudo per host, invoking user and target user."""
-    rows = _decoded(spark, data_dir, ["host_key", "ident", "message"])
-    runs = rows.where((F.col("ident") == "sudo") & F.col("message").rlike(SUDO_COMMAND))
+    runs = _decoded(spark, data_dir, ["host_key", "ident", "message"], _logged("sudo", SUDO_COMMAND))
     return (runs.select(
         "host_key",
         F.regexp_extract("message", SUDO_COMMAND, 1).alias("user"),
@@ -93,8 +97,7 @@ def sudo_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oom_kills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel OOM kills per host and process, with the largest total-vm."""
-    rows = _decoded(spark, data_dir, ["host_key", "ident", "message"])
-    kills = rows.where((F.col("ident") == "kernel") & F.col("message").rlike(OOM_KILL))
+    kills = _decoded(spark, data_dir, ["host_key", "ident", "message"], _logged("kernel", OOM_KILL))
     return (kills.select(
         "host_key", F.regexp_extract("message", OOM_KILL, 2).alias("process"),
         F.regexp_extract("message", OOM_KILL, 3).cast("decimal(38,0)").alias("vm"))
@@ -104,9 +107,9 @@ def oom_kills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def firewall_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packets blocked by host firewalls per source and destination port."""
-    rows = _decoded(spark, data_dir, ["host_key", "ident", "message"])
     src_re, dpt_re = r"(?:^| )SRC=([^ ]*)", r"(?:^| )DPT=([^ ]*)"
-    blocks = rows.where(
+    blocks = _decoded(
+        spark, data_dir, ["host_key", "ident", "message"],
         (F.col("ident") == "kernel") & F.contains("message", F.lit(FIREWALL_MARK))
         & F.col("message").rlike(src_re) & F.col("message").rlike(r"(?:^| )DPT=\d+(?: |$)"))
     fine = (blocks.select(
@@ -119,7 +122,8 @@ def firewall_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attacker_ip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """SSH attack sources grouped by the account names they share."""
-    rows = _decoded(spark, data_dir, ["host_key", "ident", "message", "time_stamp", "publish_time"])
+    rows = _decoded(spark, data_dir, ["host_key", "ident", "message", "time_stamp", "publish_time"],
+                    _logged("sshd", FAILED_PASSWORD))
     edges = failed_logins(rows).select("ip", "user").distinct()
     labels = connected_components(edges, "ip", "user")
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_ips"))
@@ -158,7 +162,8 @@ def fail2ban_bans(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_security_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: failed SSH logins from the topic and bans from its files."""
     messages, lines, files = tables(spark, data_dir, "messages", "log_lines", "log_files")
-    rows = decoded_ok_rows(messages, ["host_key", "ident", "message", "time_stamp", "publish_time"])
+    rows = decoded_ok_rows(messages, ["host_key", "ident", "message", "time_stamp", "publish_time"],
+                           where=_logged("sshd", FAILED_PASSWORD))
     failed = (failed_logins(rows).where(F.col("host_key").isNotNull())
               .groupBy(F.col("host_key").alias("host")).agg(F.count(F.lit(1)).alias("failed")))
     bans = (fail2ban_actions(lines, files).where(F.col("action") == "Ban")
