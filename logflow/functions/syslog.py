@@ -85,4 +85,5 @@ def infer_syslog_timestamp(time_text: Column, anchor: Column) -> Column:
         ts = F.try_make_timestamp(year + F.lit(offset), month, day, hour, minute,
                                   second.cast("decimal(8,6)"), F.lit("UTC"))
         candidates.append(F.when(ts <= limit, ts))
-    return F.when(time_text.rlike(_TIME_TEXT), F.greatest(*candidates))
+    # Second 60 is not a time of day here, although it would make a timestamp.
+    return F.when(time_text.rlike(_TIME_TEXT) & (second < 60), F.greatest(*candidates))

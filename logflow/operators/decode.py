@@ -44,8 +44,9 @@ REASON_NOT_OBJECT = "not a JSON object"
 REASON_FIELD_PREFIX = "non-string field: "
 
 # End marker appended after the payload: its JSON text and its decoded value.
-# Payloads that happen to contain the marker text use a marker longer than the
-# payload itself, which therefore cannot occur inside it.
+# To pass trailing text off as valid, a payload would have to end the wrapping
+# array itself, after a string. Payloads with a quote before a closing bracket
+# therefore get a marker longer than themselves, which they cannot contain.
 END_MARKER_JSON = "\\uFDD0logflow-end\\uFDD1"
 END_MARKER_VALUE = "\ufdd0logflow-end\ufdd1"
 
@@ -57,7 +58,7 @@ _DECODED_FIELDS = ["status", "reason"] + LOG_COLUMNS
 
 def _wrapped(value: Column) -> tuple[Column, Column]:
     """The array text to parse and the marker expected as its element 1."""
-    collides = F.instr(value, F.lit(END_MARKER_JSON)) > 0
+    collides = value.rlike(r'"[ \t\n\r]*\]')
     long_marker = F.repeat(F.lit("x"), F.length(value) + 1)
     marker_json = F.when(collides, long_marker).otherwise(F.lit(END_MARKER_JSON))
     marker_value = F.when(collides, long_marker).otherwise(F.lit(END_MARKER_VALUE))
