@@ -94,12 +94,11 @@ def rare_message_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = decoded_ok_rows(tables(spark, data_dir, "messages")[0],
                            ["host_key", "ident", "message", "time_stamp"])
     templated = learned_templates(rows.where(F.col("message").isNotNull()))
-    per_template = templated.groupBy("host_key", "ident", "template").agg(
-        F.count(F.lit(1)).alias("template_count"))
-    per_group = per_template.groupBy("host_key", "ident").agg(
-        F.sum("template_count").alias("group_count"))
-    scored = (templated.join(per_template, ["host_key", "ident", "template"], "left")
-              .join(per_group, ["host_key", "ident"], "left"))
+    # As one struct, a missing host or program equals another missing one.
+    templated = templated.withColumn("_source", F.struct("host_key", "ident")).persist()
+    per_template = templated.groupBy("_source", "template").agg(F.count(F.lit(1)).alias("template_count"))
+    per_group = per_template.groupBy("_source").agg(F.sum("template_count").alias("group_count"))
+    scored = templated.join(per_template.join(per_group, "_source"), ["_source", "template"])
     return scored.select(
         "msg_id", "host_key", "ident", "time_stamp", "template", "template_count", "group_count",
         (-F.log(F.col("template_count") / F.col("group_count"))).alias("rarity"))
