@@ -21,9 +21,11 @@ from logflow.sinks.tables import (
     overwrite_shards, read_shards, read_table, shard_row_counts, table_path,
     validate_suffix_pattern, with_shard,
 )
+from logflow.sinks import fs
 from logflow.sinks.expiry import expire_shards
 from logflow.sinks.compaction import compact_shards
 from logflow.sources.streams import read_topic_stream
+from logflow.sources.tables import table_path as source_path
 from logflow.streaming.queries import run_to_end, start_archive, start_load
 
 DATASET = "logs"
@@ -32,6 +34,9 @@ PREFIX = "daily"
 
 def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
     """The messages table of ``data_dir`` offered as a topic stream."""
+    table = source_path(data_dir, "messages")
+    if fs.is_folder(spark, table):
+        return read_topic_stream(spark, table, max_files_per_trigger=max_files_per_trigger)
     return read_topic_stream(spark, data_dir, glob="messages.parquet",
                              max_files_per_trigger=max_files_per_trigger)
 
@@ -143,7 +148,7 @@ def expire_old_shards(spark: SparkSession, data_dir: str, root: str | None = Non
     """Drop daily shards older than the retention period; count the rest."""
     base, table = _load(spark, data_dir, "expire_old_shards", root, split=True)
     cutoff = as_of - timedelta(days=retention_days)
-    expire_shards(spark, table, cutoff, PREFIX)
+    expire_shards(spark, table, cutoff)
     return shard_row_counts(spark, table)
 
 
@@ -154,15 +159,26 @@ def compact_daily_shards_of(spark: SparkSession, table: str, target: str) -> Dat
 
 
 def archive_raw_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Archive every non-NULL payload as a text line; return the written payloads.
-
-    A payload holding a line break is written as is, so reading the files
-    back line by line would split it; the written payloads are returned from
-    the committed input instead.
-    """
+    """Archive every non-NULL payload as a text line; return the written payloads."""
     base = job_root(spark, "archive_raw_messages", root)
     query = start_archive(messages_stream(spark, data_dir), f"{base}/archive",
                           f"{base}/_checkpoints/archive", trigger={"availableNow": True})
     run_to_end(query)
     (messages,) = tables(spark, data_dir, "messages")
-    return messages.where(F.col("value").isNotNull()).select("value")
+    return archived_payloads(messages, f"{base}/archive")
+
+
+def archived_payloads(messages: DataFrame, archive: str) -> DataFrame:
+    """The payloads that the archive holds, after checking that it holds them all.
+
+    A payload with a line break is archived as is, so its lines cannot be told
+    from other payloads. The lines on both sides are compared by number and
+    by the sum of their hashes; an archive with other text is refused.
+    """
+    payloads = messages.where(F.col("value").isNotNull()).select("value")
+    total = [F.count("*"), F.sum(F.xxhash64("value").cast("decimal(38,0)"))]
+    written = messages.sparkSession.read.option("lineSep", "\n").text(archive).agg(*total).first()
+    expected = payloads.select(F.explode(F.split("value", "\n")).alias("value")).agg(*total).first()
+    if written != expected:
+        raise RuntimeError(f"the archive {archive} does not hold the payloads of its topic")
+    return payloads

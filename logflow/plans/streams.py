@@ -4,10 +4,9 @@ Each job offers the ``messages`` table of a data folder as a topic stream,
 runs its query with an ``availableNow`` trigger (the same query runs forever
 with the default 10-second trigger) and returns the final result.
 
-Redeliveries are dropped with ``dropDuplicatesWithinWatermark`` on msg_id,
-watermarked on publish_time: a redelivered copy carries its original
-publish_time, so ids need to be remembered only for ``DEDUP_HORIZON`` and the
-state stays bounded. Aggregations keep their state in the checkpoint and have
+Redeliveries are dropped by msg_id, however late a first copy or its repeat
+arrives. The ids seen are kept in the checkpoint by a state store that works
+from local disk, not memory. Aggregations keep their state in the checkpoint and have
 no watermark of their own, so a message published days after its event still
 counts in its event day.
 """
@@ -26,14 +25,12 @@ from logflow.schema import MESSAGES
 from logflow.streaming.queries import run_to_end, start_parquet
 from logflow.streaming.state import latest_rows, start_updates
 
-DEDUP_HORIZON = "7 days"
 RUN_TO_END = {"availableNow": True}
 
 
-def dedup_stream(messages: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
+def dedup_stream(messages: DataFrame) -> DataFrame:
     """Emit each msg_id the first time it is seen."""
-    return (messages.withWatermark("publish_time", horizon)
-            .dropDuplicatesWithinWatermark(["msg_id"]))
+    return messages.dropDuplicates(["msg_id"])
 
 
 def decoded_stream(messages: DataFrame) -> DataFrame:

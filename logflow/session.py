@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job needs. Timestamps are UTC instants and all day, hour and
 # minute boundaries are UTC; JSON objects with a repeated key keep the last
-# value, as most JSON readers do.
+# value, as most JSON readers do. Streaming state may outgrow memory.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -1,9 +1,10 @@
 """Drop shards older than a retention period.
 
-Shards are partitions of one Parquet folder. Dropping is an overwrite of the
-folder with the rows of the kept shards, done by Spark's own commit protocol;
-the kept rows are first materialised in the checkpoint folder because the job
-reads the folder it replaces. Kept shards hold exactly the rows they held.
+Dropping records a cut-off date beside the shards. Readers skip every shard
+dated before the latest one, so its files are never opened again, kept files
+stay as they are, and running loads carry on with their checkpoints. Rows that
+arrive later for a dropped day stay dropped with it. The files themselves are
+left to the store's own retention rules.
 """
 
 from __future__ import annotations
@@ -11,22 +12,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from logflow.schema import LOG_COLUMNS
-from logflow.session import checkpoint_root
-from logflow.sinks.tables import read_shards
+from logflow.sinks import fs
+from logflow.sinks.tables import EXPIRED_FOLDER
 
 
-def shard_date(prefix: str):
-    return F.try_to_date(F.regexp_extract("shard", rf"^{prefix}_(\d{{8}})", 1), "yyyyMMdd")
-
-
-def expire_shards(spark: SparkSession, table: str, cutoff: date, prefix: str = "daily") -> None:
+def expire_shards(spark: SparkSession, table: str, cutoff: date) -> None:
     """Keep shards dated on or after ``cutoff`` (and undated ones); drop the rest."""
-    checkpoint_root(spark)
-    rows = read_shards(spark, table)
-    day = shard_date(prefix)
-    kept = rows.where(day.isNull() | (day >= F.lit(cutoff))).select(*LOG_COLUMNS, "shard")
-    kept = kept.checkpoint(eager=True)
-    kept.write.mode("overwrite").partitionBy("shard").parquet(table)
+    marker = f"{table.rstrip('/')}/{EXPIRED_FOLDER}/{cutoff:%Y%m%d}"
+    if not fs.exists(spark, marker):
+        fs.write_new_text(spark, marker, "")

@@ -26,6 +26,7 @@ from logflow.schema import LOG_ROW, SHARDED_LOG_ROW
 from logflow.sinks import fs
 
 SCHEMA_FILE = "_schema.json"
+EXPIRED_FOLDER = "_expired"  # one file per expiry, named by its cut-off date
 UNDATED_SUFFIX = "undated"
 DEFAULT_PATTERN = "yyyyMMdd"
 
@@ -138,8 +139,13 @@ def overwrite_shards(df: DataFrame, path: str) -> None:
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """All shard rows of a family with their shard name."""
-    return read_table(spark, path, SHARDED_LOG_ROW)
+    """All shard rows of a family with their shard name, expired shards left out."""
+    rows = read_table(spark, path, SHARDED_LOG_ROW)
+    cutoffs = fs.list_files(spark, f"{path.rstrip('/')}/{EXPIRED_FOLDER}")
+    if cutoffs:
+        day = F.regexp_extract("shard", r"_(\d{8})\d*$", 1)
+        rows = rows.where((day == "") | (day >= max(cutoffs)))
+    return rows
 
 
 def shard_row_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,11 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from logflow.operators.decode import format_log_rows
 from logflow.operators.merge import merge_by_msg_id, read_merged
-from logflow.plans import load
+from logflow.plans import load, streams
 from logflow.schema import LOG_COLUMNS, LOG_ROW
 from logflow.sinks.tables import (
     SchemaMismatch, append_batch, ensure_table, read_table, shard_name, validate_suffix_pattern,
@@ -110,3 +110,48 @@ def test_archive_writes_each_payload(spark, sf001, scratch):
     assert written.count() == expected_lines
     nulls = read_source(spark, sf001, "messages").where("value is null").count()
     assert returned.count() == read_source(spark, sf001, "messages").count() - nulls
+
+
+def _as_folder(spark, rows, folder):
+    """The rows as a messages table of several files."""
+    rows.repartition(3).write.parquet(f"{folder}/messages.parquet")
+    return folder
+
+
+def test_streams_read_folder_tables_and_keep_late_first_copies(spark, scratch):
+    late = spark.createDataFrame([(9, datetime(2023, 11, 1), "a", '{"host":"a"}')], _messages(spark).schema)
+    data_dir = _as_folder(spark, _messages(spark), scratch)
+    assert load.load_log_table(spark, data_dir, root=f"{scratch}/load").count() == 5
+    root = f"{scratch}/unique"
+    assert {r.msg_id for r in streams.stream_dedup_messages(spark, data_dir, root).collect()} == {1, 2, 3, 4}
+    # The next batch brings a first copy weeks behind the newest message.
+    late.write.mode("append").parquet(f"{data_dir}/messages.parquet")
+    unique = [r.msg_id for r in streams.stream_dedup_messages(spark, data_dir, root).collect()]
+    assert sorted(unique) == [1, 2, 3, 4, 9]
+
+
+def test_loading_goes_on_after_expiry(spark, scratch):
+    data_dir = _as_folder(spark, _messages(spark), scratch)
+    root = f"{scratch}/root"
+    kept = load.expire_old_shards(spark, data_dir, root, as_of=date(2024, 1, 6), retention_days=0)
+    assert {tuple(r) for r in kept.collect()} == {("daily_20240106", 3)}
+    more = _messages(spark).where("msg_id = 4")
+    more.write.mode("append").parquet(f"{data_dir}/messages.parquet")
+    again = load.expire_old_shards(spark, data_dir, root, as_of=date(2024, 1, 6), retention_days=0)
+    assert {tuple(r) for r in again.collect()} == {("daily_20240106", 4)}
+
+
+def test_archive_with_other_text_is_refused(spark, scratch):
+    rows = _messages(spark)
+    rows.where("value is not null and msg_id > 1").select("value").write.text(f"{scratch}/other")
+    with pytest.raises(RuntimeError, match="does not hold"):
+        load.archived_payloads(rows, f"{scratch}/other")
+
+
+def test_text_after_a_forged_end_is_refused(spark):
+    """Payloads made up to end the decoder's wrapping array themselves."""
+    forged = ['{"host":"a"},"\\ufdd0logflow-end\\ufdd1"] junk', '{"host":"a"},"﷐logflow-end﷑"] junk']
+    rows = spark.createDataFrame([(i, None, None, v) for i, v in enumerate(forged + ['{"host":"a","x":["b"]}'])],
+                                 _messages(spark).schema)
+    statuses = [r.status for r in format_log_rows(rows).orderBy("msg_id").collect()]
+    assert statuses == ["ParseException", "ParseException", "ok"]
