@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.llm.texts import map_columns
+from logflow.session import checkpoint_root
 
 # Fields of a record header line in each version of the format.
 ARC_FIELDS = {
@@ -81,55 +82,53 @@ def _capture_number(head: bytes, field: str) -> int | None:
     return int(value) if value.lstrip("-").isdigit() else None
 
 
-def _capture_columns(names: list, archives: list, number_field: str, whole: bool) -> tuple:
-    """Per ARC file, its captures; payloads only if ``whole``."""
-    captures = []
-    for name, archive in zip(names, archives):
-        rows = []
-        for position, (header, content) in enumerate(parse_arc(archive) if archive else []):
-            head, payload = split_http(content)
-            date = header["date"].ljust(14, "0")
-            rows.append({
-                # The same capture gets the same id whenever it is converted.
-                "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{position}')}>",
-                "capture": _capture_number(head, number_field), "uri": header["url"], "ip": header["ip"],
-                "date": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
-                "digest": hashlib.sha1(payload).digest(), "length": len(payload),
-                "head": head if whole else None, "payload": payload if whole else None})
-        captures.append(rows)
-    return (captures,)
-
-
-def _captures(arcs: DataFrame, number_field: str, whole: bool) -> DataFrame:
-    return map_columns(
-        arcs, partial(_capture_columns, number_field=number_field, whole=whole),
-        "captures array<struct<record_id: string, capture: long, uri: string, ip: string, date: string, "
-        "digest: binary, length: long, head: binary, payload: binary>>").select(F.inline("captures"))
+def _record(kind: str, capture: dict, content: bytes, more: list[tuple[str, str]]) -> bytes:
+    """A WARC record without the blank lines that end it."""
+    http = bool(capture["head"])
+    fields = [("WARC-Type", kind), ("WARC-Record-ID", capture["record_id"]), ("WARC-Date", capture["date"]),
+              ("WARC-Target-URI", capture["uri"]), ("WARC-IP-Address", capture["ip"]),
+              ("WARC-Payload-Digest", _sha1_field(capture["digest"])),
+              ("WARC-Block-Digest", _sha1_field(hashlib.sha1(content).digest())), *more,
+              ("Content-Type", "application/http; msgtype=response" if http else "application/octet-stream"),
+              ("Content-Length", str(len(content)))]
+    lines = "".join(f"{name}: {value}\r\n" for name, value in fields if value)
+    return b"WARC/1.0\r\n" + lines.encode("utf-8") + b"\r\n" + content
 
 
 def _sha1_field(digest: bytes) -> str:
     return "sha1:" + base64.b32encode(digest).decode()
 
 
-def _record_columns(*columns: list) -> tuple:
-    """WARC records without the blank lines that end them."""
-    records = []
-    for record_id, uri, ip, date, digest, head, payload, original_id, original_uri, original_date in zip(*columns):
-        revisit = original_id is not None
-        content = head if revisit else head + payload
-        kind = "revisit" if revisit else "response" if head else "resource"
-        fields = [("WARC-Type", kind), ("WARC-Record-ID", record_id), ("WARC-Date", date),
-                  ("WARC-Target-URI", uri), ("WARC-IP-Address", ip),
-                  ("WARC-Payload-Digest", _sha1_field(digest)),
-                  ("WARC-Block-Digest", _sha1_field(hashlib.sha1(content).digest()))]
-        if revisit:
-            fields += [("WARC-Profile", IDENTICAL_PAYLOAD), ("WARC-Refers-To", original_id),
-                       ("WARC-Refers-To-Target-URI", original_uri), ("WARC-Refers-To-Date", original_date)]
-        fields += [("Content-Type", "application/http; msgtype=response" if head else "application/octet-stream"),
-                   ("Content-Length", str(len(content)))]
-        lines = "".join(f"{name}: {value}\r\n" for name, value in fields if value)
-        records.append(b"WARC/1.0\r\n" + lines.encode("utf-8") + b"\r\n" + content)
-    return (records,)
+def _captures_of(name: str, archive: bytes | None, number_field: str) -> Iterator[tuple[dict, bytes]]:
+    """(description, payload) of each capture of an ARC file."""
+    for position, (header, content) in enumerate(parse_arc(archive) if archive else []):
+        head, payload = split_http(content)
+        date = header["date"].ljust(14, "0")
+        yield {
+            # The same capture gets the same id whenever it is converted.
+            "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{position}')}>",
+            "capture": _capture_number(head, number_field), "uri": header["url"], "ip": header["ip"],
+            "date": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
+            "digest": hashlib.sha1(payload).digest(), "length": len(payload), "head": head}, payload
+
+
+def _describe_columns(names: list, archives: list, number_field: str) -> tuple:
+    return ([[capture for capture, _ in _captures_of(name, archive, number_field)]
+             for name, archive in zip(names, archives)],)
+
+
+def _full_record_columns(names: list, archives: list, number_field: str) -> tuple:
+    return ([[{"record_id": capture["record_id"],
+               "record": _record("response" if capture["head"] else "resource", capture, capture["head"] + payload, [])}
+              for capture, payload in _captures_of(name, archive, number_field)]
+             for name, archive in zip(names, archives)],)
+
+
+def _revisit_columns(captures: list, originals: list) -> tuple:
+    return ([_record("revisit", capture, capture["head"], [
+        ("WARC-Profile", IDENTICAL_PAYLOAD), ("WARC-Refers-To", original["record_id"]),
+        ("WARC-Refers-To-Target-URI", original["uri"]), ("WARC-Refers-To-Date", original["date"])])
+        for capture, original in zip(captures, originals)],)
 
 
 def convert_archives(arcs: DataFrame, path: str, name_col: str = "path", content_col: str = "content",
@@ -142,23 +141,27 @@ def convert_archives(arcs: DataFrame, path: str, name_col: str = "path", content
     with the largest number in the HTTP field ``number_field`` is written in
     full and the others as revisits of it. Shorter payloads, and captures
     without a number, are always written in full. A row repeated under one
-    name repeats its records.
+    name repeats its full records.
     """
+    checkpoint_root(arcs.sparkSession)
     arcs = arcs.select(F.col(name_col).alias("name"), F.col(content_col).alias("content"))
-    # Equal payloads are found on digests alone; payloads move at most once,
-    # spread by their own record's id.
-    light = (_captures(arcs, number_field, whole=False)
-             .where((F.col("length") >= min_revisit_bytes) & F.col("capture").isNotNull())
-             .select("digest", "length", F.struct("capture", "record_id", "uri", "date").alias("own")))
-    originals = (light.groupBy("digest", "length").agg(F.max("own").alias("original"), F.min("own").alias("other"))
-                 .where("original.record_id <> other.record_id").select("digest", "length", "original"))
-    revisits = (light.join(originals, ["digest", "length"]).where("own.record_id <> original.record_id")
-                .select("own.record_id", "original").dropDuplicates(["record_id"]))
-    records = _captures(arcs, number_field, whole=True).join(revisits, "record_id", "left").select(
-        "record_id", "uri", "ip", "date", "digest", "head", "payload",
-        F.col("original.record_id").alias("original_id"), F.col("original.uri").alias("original_uri"),
-        F.col("original.date").alias("original_date"))
-    (map_columns(records, _record_columns, "record binary")
+    # Equal payloads are found on descriptions alone, without the payloads.
+    described = map_columns(
+        arcs, partial(_describe_columns, number_field=number_field),
+        "captures array<struct<capture: long, record_id: string, uri: string, ip: string, date: string, "
+        "digest: binary, length: long, head: binary>>").select(F.explode("captures").alias("own"))
+    described = (described.where((F.col("own.length") >= min_revisit_bytes) & F.col("own.capture").isNotNull())
+                 .select("own.digest", "own.length", "own").checkpoint())
+    originals = (described.groupBy("digest", "length")
+                 .agg(F.max(F.struct("own.capture", "own.record_id", "own.uri", "own.date")).alias("original"),
+                      F.min("own.record_id").alias("low"), F.max("own.record_id").alias("high"))
+                 .where("low < high").select("digest", "length", "original"))
+    revisits = (described.join(originals, ["digest", "length"]).where("own.record_id <> original.record_id")
+                .select("own.record_id", "own", "original").dropDuplicates(["record_id"]))
+    full = map_columns(arcs, partial(_full_record_columns, number_field=number_field),
+                       "records array<struct<record_id: string, record: binary>>").select(F.inline("records"))
+    (full.join(revisits.select("record_id"), "record_id", "left_anti").select("record")
+     .union(map_columns(revisits.select("own", "original"), _revisit_columns, "record binary"))
      .select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", RECORD_END).option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
