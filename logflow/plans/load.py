@@ -10,37 +10,25 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logflow.operators.decode import error_counts, format_log_rows
 from logflow.operators.merge import merge_by_msg_id, read_merged
-from logflow.plans.common import job_root, tables
+from logflow.plans.common import RUN_TO_END, job_root, table_stream, tables
 from logflow.schema import LOG_COLUMNS, LOG_ROW
 from logflow.sinks.tables import (
     overwrite_shards, read_shards, read_table, shard_row_counts, table_path,
-    validate_suffix_pattern, with_shard,
+    validate_suffix_pattern, with_day_window, with_shard,
 )
-from logflow.sinks import fs
 from logflow.sinks.expiry import expire_shards
 from logflow.sinks.compaction import compact_shards
-from logflow.sources.streams import read_topic_stream
-from logflow.sources.tables import table_path as source_path
 from logflow.streaming.queries import run_to_end, start_archive, start_load
 
 DATASET = "logs"
 PREFIX = "daily"
 
 
-def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
-    """The messages table of ``data_dir`` offered as a topic stream."""
-    table = source_path(data_dir, "messages")
-    if fs.is_folder(spark, table):
-        return read_topic_stream(spark, table, max_files_per_trigger=max_files_per_trigger)
-    return read_topic_stream(spark, data_dir, glob="messages.parquet",
-                             max_files_per_trigger=max_files_per_trigger)
-
-
 def format_log_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One log row per message: decoded and escaped, or an error row."""
     (messages,) = tables(spark, data_dir, "messages")
@@ -64,9 +52,9 @@ def _load(spark: SparkSession, data_dir: str, name: str, root: str | None, split
           clock: Column | None = None, pattern: str = "yyyyMMdd") -> tuple[str, str]:
     base = job_root(spark, name, root)
     table = table_path(base, DATASET, PREFIX)
-    query = start_load(spark, messages_stream(spark, data_dir), table, f"{base}/_checkpoints/{name}",
+    query = start_load(spark, table_stream(spark, data_dir, "messages"), table, f"{base}/_checkpoints/{name}",
                        split_tables=split, clock=clock, prefix=PREFIX, pattern=pattern,
-                       trigger={"availableNow": True})
+                       trigger=RUN_TO_END)
     run_to_end(query)
     return base, table
 
@@ -143,6 +131,18 @@ def shards_with_dates(rows: DataFrame) -> DataFrame:
             .withColumn("shard_date", F.try_to_date(digits, "yyyyMMdd")))
 
 
+def event_day_completeness(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The daily shards that hold each event day, and the share of the day that had arrived by then."""
+    _, table = _load(spark, data_dir, "event_day_completeness", root, split=True)
+    counts = (shards_with_dates(read_shards(spark, table)).where(F.col("time_stamp").isNotNull())
+              .groupBy(F.to_date("time_stamp").alias("event_day"), "shard", "shard_date")
+              .agg(F.count("*").alias("rows")))
+    day = Window.partitionBy("event_day")
+    arrived = F.sum("rows").over(day.orderBy("shard_date")) / F.sum("rows").over(day)
+    return with_day_window(counts, F.col("shard_date").cast("timestamp")).select(
+        "event_day", "shard", "window_start", "window_end", "rows", arrived.alias("arrived"))
+
+
 def expire_old_shards(spark: SparkSession, data_dir: str, root: str | None = None,
                       as_of: date = date(2024, 3, 5), retention_days: int = 30) -> DataFrame:
     """Drop daily shards older than the retention period; count the rest."""
@@ -161,8 +161,8 @@ def compact_daily_shards_of(spark: SparkSession, table: str, target: str) -> Dat
 def archive_raw_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive every non-NULL payload as a text line; return the written payloads."""
     base = job_root(spark, "archive_raw_messages", root)
-    query = start_archive(messages_stream(spark, data_dir), f"{base}/archive",
-                          f"{base}/_checkpoints/archive", trigger={"availableNow": True})
+    query = start_archive(table_stream(spark, data_dir, "messages"), f"{base}/archive",
+                          f"{base}/_checkpoints/archive", trigger=RUN_TO_END)
     run_to_end(query)
     (messages,) = tables(spark, data_dir, "messages")
     return archived_payloads(messages, f"{base}/archive")

@@ -8,7 +8,7 @@ attacker's or one host's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logflow.functions.text import basename
@@ -16,10 +16,12 @@ from logflow.operators.graph import connected_components
 from logflow.operators.messages import decoded_ok_rows
 from logflow.operators.syslog import kept_landings, parse_syslog
 from logflow.plans.common import tables
+from logflow.session import checkpoint_root
 
 # sshd message patterns. Groups: user, source ip, port.
 FAILED_PASSWORD = r"^Failed password for (invalid user )?(\S+) from (\S+) port (\d+)"
 INVALID_USER = r"^Invalid user (\S+) from (\S+) port (\d+)"
+ACCEPTED_LOGIN = r"^Accepted \S+ for (\S+) from (\S+) port (\d+)"
 # sudo: user, run-as user, command (to the end of the text).
 SUDO_COMMAND = r"(?s)^(\S+) : TTY=\S+ ; PWD=.*? ; USER=(\S+) ; COMMAND=(.*)$"
 # Kernel OOM killer: pid, process name, total-vm in kB.
@@ -30,6 +32,8 @@ FIREWALL_MARK = "[UFW BLOCK]"
 FAIL2BAN_OWN = (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3} fail2ban\.actions\s*\[\d+\]: "
                 r"NOTICE\s+\[([^\]]+)\] (Ban|Unban) (\S+)\z")
 FAIL2BAN_MESSAGE = r"^NOTICE\s+\[([^\]]+)\] (Ban|Unban) (\S+)\z"
+# A ban or unban that fail2ban logged for SSH. Groups: action, ip.
+SSHD_BAN = r"^NOTICE\s+\[sshd\] (Ban|Unban) (\S+)"
 FAIL2BAN_IDENT = "fail2ban.actions"
 FAIL2BAN_FILE = "fail2ban.log"
 
@@ -172,3 +176,59 @@ def host_security_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("host", F.coalesce("failed", F.lit(0)).cast("long").alias("failed"),
                     F.coalesce("bans", F.lit(0)).cast("long").alias("bans"))
             .where((F.col("failed") > 0) | (F.col("bans") > 0)))
+
+
+def ssh_logins_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SSH logins from addresses that failed anywhere in the fleet in the 24 hours before.
+
+    Whole hours of that time count by their totals; only the two hours at its
+    ends are compared attempt by attempt.
+    """
+    rows = _decoded(spark, data_dir, ["host_key", "ident", "message", "time_stamp", "publish_time"],
+                    _logged("sshd", FAILED_PASSWORD, ACCEPTED_LOGIN))
+    checkpoint_root(spark)
+    rows = rows.withColumn("at", F.coalesce("time_stamp", "publish_time")).checkpoint()
+    hour = F.floor(F.unix_seconds("at") / 3600)
+    failures = (rows.where(F.col("message").rlike(FAILED_PASSWORD))
+                .groupBy(F.regexp_extract("message", FAILED_PASSWORD, 3).alias("ip"), hour.alias("hour"),
+                         F.regexp_extract("message", FAILED_PASSWORD, 2).alias("tried"), F.col("at").alias("failed_at"))
+                .agg(F.count("*").alias("n")))
+    hourly = failures.groupBy("ip", "hour", "tried").agg(F.sum("n").alias("n"))
+    logins = rows.where(F.col("message").rlike(ACCEPTED_LOGIN)).select(
+        "msg_id", F.col("at").alias("login_time"), "host_key",
+        F.regexp_extract("message", ACCEPTED_LOGIN, 2).alias("ip"),
+        F.regexp_extract("message", ACCEPTED_LOGIN, 1).alias("user"), hour.alias("login_hour"))
+
+    def in_hours(*ago: int) -> DataFrame:
+        hours = F.array(*[F.col("login_hour") - n for n in ago])
+        return logins.withColumn("hour", F.explode(hours)).drop("login_hour")
+
+    ends = in_hours(0, 24).join(failures, ["ip", "hour"]).where(
+        "failed_at < login_time and failed_at >= login_time - interval 24 hours").drop("failed_at")
+    found = in_hours(*range(1, 24)).join(hourly, ["ip", "hour"]).unionByName(ends)
+    return found.groupBy("msg_id", "login_time", "host_key", "ip", "user").agg(
+        F.sum("n").alias("failures"),
+        F.sum(F.when(F.col("tried") == F.col("user"), F.col("n")).otherwise(0)).alias("user_failures"))
+
+
+def attempts_during_bans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SSH password attempts per host and address, and those made while it was banned there.
+
+    Attempts and bans are first combined per host, address and moment; the
+    last ban or unban before a moment decides over its attempts.
+    """
+    rows = _decoded(spark, data_dir, ["host_key", "ident", "message", "time_stamp", "publish_time"],
+                    F.col("host_key").isNotNull()
+                    & (_logged("sshd", FAILED_PASSWORD) | _logged(FAIL2BAN_IDENT, SSHD_BAN)))
+    attempt = F.col("ident") == "sshd"
+    ban = F.struct("msg_id", F.regexp_extract("message", SSHD_BAN, 1).alias("action"))
+    ip = F.when(attempt, F.regexp_extract("message", FAILED_PASSWORD, 3)).otherwise(
+        F.regexp_extract("message", SSHD_BAN, 2))
+    moments = (rows.groupBy("host_key", ip.alias("ip"), F.coalesce("time_stamp", "publish_time").alias("at"))
+               .agg(F.count_if(attempt).alias("n"), F.max(F.when(~attempt, ban))["action"].alias("action")))
+    before = Window.partitionBy("host_key", "ip").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    return (moments.withColumn("state", F.last("action", ignorenulls=True).over(before))
+            .groupBy("host_key", "ip")
+            .agg(F.sum("n").alias("attempts"),
+                 F.sum(F.when(F.col("state") == "Ban", F.col("n")).otherwise(0)).alias("banned_attempts"))
+            .where("banned_attempts > 0"))

@@ -1,16 +1,9 @@
-"""Shipping: landed syslog files to enriched JSON messages, and on to the table.
+"""Shipping jobs: landed syslog files to the log topic, and on to the table.
 
-Per line of a followed file (auth.log, fail2ban.log, kern.log, syslog) that
-fits the syslog grammar, the agent steps run by the file's tag:
-
-* any tag other than the two below: parse_time (year inferred from the
-  landing time), then enrich, then publish;
-* ``enrich`` or ``enrich.*``: enrich, then publish;
-* ``ship``: publish as parsed.
-
-Enriching sets host to the file's host and environment and role from the
-inventory row valid at the landing time. The published value is one JSON
-object; lines that do not parse go to a quarantine instead.
+Only the files that the agent follows are shipped (auth.log, fail2ban.log,
+kern.log, syslog). The jobs run the shipping stream over a data folder until
+nothing is left; started with the same ``root`` again, they go on with lines
+that landed since.
 """
 
 from __future__ import annotations
@@ -18,57 +11,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.functions.syslog import infer_syslog_timestamp
+from logflow.functions.text import basename
 from logflow.operators.decode import decode_messages
-from logflow.operators.records import STEPS_ALL, STEPS_PUBLISH, encode_record, join_inventory_as_of, routing_steps
-from logflow.operators.syslog import followed_files, parse_syslog
-from logflow.plans.common import job_root, tables
-from logflow.plans.lines import quarantined_lines
-from logflow.schema import LOG_COLUMNS, LOG_ROW
-from logflow.sinks.tables import append_batch, ensure_table, table_path
+from logflow.operators.syslog import followed_files
+from logflow.plans.common import RUN_TO_END, job_root, table_stream, tables
+from logflow.schema import LOG_COLUMNS, LOG_ROW, QUARANTINED_LINE, SHIPPED_RECORD
+from logflow.sinks.tables import append_batch, ensure_table, read_table, table_path
+from logflow.streaming.queries import run_to_end
+from logflow.streaming.shipping import start_quarantine, start_shipping
 
-SHIPPED_COLUMNS = ["file_id", "line_no", "tag", "time", "parsed_time", "host", "ident", "pid",
-                   "message", "environment", "role", "value"]
 
+def landed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of followed files with their landing's host, path, tag and time."""
+    followed = followed_files(files).select("file_id", "host", "path", "tag", "landed_at")
+    return lines.select("file_id", "line_no", "value").join(followed, "file_id")
 
-def ship_records(landed: DataFrame, machines: DataFrame) -> DataFrame:
-    """Landed lines (file_id, line_no, value, host, tag, landed_at) to messages.
 
-    Works on batch and streaming frames: every step is a projection, and the
-    inventory is a static broadcast side of a stream-static join.
-    """
-    records = parse_syslog(
-        landed.select("file_id", "line_no", "value",
-                      F.col("host").alias("file_host"), "tag", "landed_at"),
-        keep=["file_id", "line_no", "file_host", "tag", "landed_at"])
-    steps = routing_steps(F.col("tag"))
-    enriched = F.col("_steps") != F.lit(STEPS_PUBLISH)
-    routed = records.withColumns({
-        "_steps": steps,
-        "parsed_time": F.when(steps == F.lit(STEPS_ALL),
-                              infer_syslog_timestamp(F.col("time"), F.col("landed_at"))),
-    })
-    joined = join_inventory_as_of(routed, machines, "file_host", "landed_at")
-    shipped = joined.select(
-        "file_id", "line_no", "tag", "time", "parsed_time",
-        F.when(enriched, F.col("file_host")).otherwise(F.col("host")).alias("host"),
-        "ident", "pid", "message",
-        F.when(enriched, F.col("inv_environment")).alias("environment"),
-        F.when(enriched, F.col("inv_role")).alias("role"),
-    )
-    return encode_record(shipped).select(*SHIPPED_COLUMNS)
+def ship_landed(landed: DataFrame, machines: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Ship what has landed so far; returns all published and all quarantined rows below ``base``."""
+    spark = landed.sparkSession
+    topic, quarantine = f"{base}/topic", table_path(base, "logs", "quarantine")
+    for query in start_shipping(landed, machines, topic, quarantine, f"{base}/_checkpoints/ship", RUN_TO_END):
+        run_to_end(query)
+    return read_table(spark, topic, SHIPPED_RECORD), read_table(spark, quarantine, QUARANTINED_LINE)
 
 
-def landed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of followed files with their landing's host, tag and time."""
-    followed = followed_files(files).select("file_id", "host", "tag", "landed_at")
-    return lines.select("file_id", "line_no", "value").join(followed, "file_id")
+def _ship(spark: SparkSession, data_dir: str, name: str, root: str | None) -> tuple[DataFrame, DataFrame, str]:
+    base = job_root(spark, name, root)
+    files, machines = tables(spark, data_dir, "log_files", "machines")
+    return *ship_landed(landed_lines(table_stream(spark, data_dir, "log_lines"), files), machines, base), base
+
+
+def ship_syslog_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Messages published for every parsable line of a followed file."""
+    return _ship(spark, data_dir, "ship_syslog_files", root)[0]
+
+
+def quarantine_unmatched_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every line of any file that the syslog grammar rejects, from its own table."""
+    base = job_root(spark, "quarantine_unmatched_lines", root)
+    (files,) = tables(spark, data_dir, "log_files")
+    lines = table_stream(spark, data_dir, "log_lines").join(files.select("file_id", "host", "path"), "file_id", "left")
+    table = table_path(base, "logs", "quarantine")
+    run_to_end(start_quarantine(lines, table, f"{base}/_checkpoints/quarantine", RUN_TO_END))
+    return read_table(spark, table, QUARANTINED_LINE)
 
 
-def ship_syslog_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages the agent publishes for every parsable line of a followed file."""
-    lines, files, machines = tables(spark, data_dir, "log_lines", "log_files", "machines")
-    return ship_records(landed_lines(lines, files), machines)
+def ship_quarantine_rates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Lines and quarantined lines of a shipping run per host, followed file and landing day."""
+    _, quarantined, _ = _ship(spark, data_dir, "ship_quarantine_rates", root)
+    lines, files = tables(spark, data_dir, "log_lines", "log_files")
+    # One row per file on either side before the manifest is joined.
+    per_file = lines.groupBy("file_id").agg(F.count("*").alias("lines"))
+    rejected = quarantined.groupBy("file_id").agg(F.count("*").alias("quarantined"))
+    return (followed_files(files).join(per_file, "file_id").join(rejected, "file_id", "left")
+            .groupBy("host", basename(F.col("path")).alias("file"), F.to_date("landed_at").alias("day"))
+            .agg(F.sum("lines").alias("lines"), F.coalesce(F.sum("quarantined"), F.lit(0)).alias("quarantined"))
+            .withColumn("rate", F.col("quarantined") / F.col("lines")))
 
 
 def load_shipped(shipped: DataFrame) -> DataFrame:
@@ -81,19 +80,9 @@ def load_shipped(shipped: DataFrame) -> DataFrame:
 def ship_and_load_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Landed files to the log table: ship, publish, decode and append.
 
-    Unmatched lines of followed files are written to the quarantine table;
-    decoded rows are appended to logs.daily and returned with their line key.
+    Decoded rows are appended to logs.daily and returned with their line key.
     """
-    base = job_root(spark, "ship_and_load_end_to_end", root)
-    lines, files, machines = tables(spark, data_dir, "log_lines", "log_files", "machines")
-    landed = landed_lines(lines, files)
-    quarantine = quarantined_lines(landed.select("file_id", "line_no", "value"),
-                                   followed_files(files))
-    append_batch(quarantine, f"{base}/logs/quarantine")
-    topic = f"{base}/topic"
-    append_batch(ship_records(landed, machines).select(
-        "file_id", "line_no", F.col("value")), topic)
-    published = spark.read.schema("file_id BIGINT, line_no INT, value STRING").parquet(topic)
+    published, _, base = _ship(spark, data_dir, "ship_and_load_end_to_end", root)
     rows = load_shipped(published)
     table = table_path(base, "logs", "daily")
     ensure_table(spark, table, LOG_ROW)

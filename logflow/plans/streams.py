@@ -19,14 +19,11 @@ from pyspark.sql import functions as F
 from logflow.functions.text import host_key
 from logflow.operators.decode import STATUS_OK, decode_messages
 from logflow.operators.records import join_inventory_as_of
-from logflow.plans.common import job_root, tables
-from logflow.plans.load import messages_stream
+from logflow.plans.common import RUN_TO_END, job_root, table_stream, tables
 from logflow.schema import MESSAGES
 from logflow.streaming.queries import run_to_end, start_parquet
 from logflow.streaming.state import latest_rows, start_updates
 
-RUN_TO_END = {"availableNow": True}
-
 
 def dedup_stream(messages: DataFrame) -> DataFrame:
     """Emit each msg_id the first time it is seen."""
@@ -42,7 +39,7 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 def stream_host_day_volume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Messages and distinct idents per host and event day, kept up to date."""
     base = job_root(spark, "stream_host_day_volume", root)
-    rows = decoded_stream(messages_stream(spark, data_dir)).where(
+    rows = decoded_stream(table_stream(spark, data_dir, "messages")).where(
         F.col("host_key").isNotNull() & F.col("time_stamp").isNotNull())
     counts = (rows.groupBy("host_key", F.to_date("time_stamp").alias("day"))
               .agg(F.count(F.lit(1)).alias("messages"),
@@ -57,7 +54,7 @@ def stream_error_counts_per_minute(spark: SparkSession, data_dir: str,
                                    root: str | None = None) -> DataFrame:
     """Messages per publish minute and decode outcome, repeats included."""
     base = job_root(spark, "stream_error_counts_per_minute", root)
-    decoded = decode_messages(messages_stream(spark, data_dir), keep=["publish_time"])
+    decoded = decode_messages(table_stream(spark, data_dir, "messages"), keep=["publish_time"])
     counts = (decoded.groupBy(F.window("publish_time", "1 minute").alias("w"), "status")
               .agg(F.count(F.lit(1)).alias("messages"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -73,7 +70,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, root: str | None =
     """Each msg_id emitted once, the first time it is seen."""
     base = job_root(spark, "stream_dedup_messages", root)
     out = f"{base}/unique"
-    query = start_parquet(dedup_stream(messages_stream(spark, data_dir)), out,
+    query = start_parquet(dedup_stream(table_stream(spark, data_dir, "messages")), out,
                           f"{base}/_checkpoint", RUN_TO_END)
     run_to_end(query)
     return spark.read.schema(MESSAGES).parquet(out)
@@ -84,7 +81,7 @@ def stream_enrich_from_inventory(spark: SparkSession, data_dir: str,
     """Decoded stream joined to the static inventory as of each event time."""
     base = job_root(spark, "stream_enrich_from_inventory", root)
     (machines,) = tables(spark, data_dir, "machines")
-    rows = decoded_stream(messages_stream(spark, data_dir)).withColumn(
+    rows = decoded_stream(table_stream(spark, data_dir, "messages")).withColumn(
         "_event_time", F.coalesce("time_stamp", "publish_time"))
     enriched = join_inventory_as_of(rows, machines, "host_key", "_event_time").select(
         "msg_id", "host_key", F.col("inv_machine_id").alias("machine_id"),

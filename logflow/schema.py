@@ -65,6 +65,28 @@ SYSLOG_RECORD = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+# A published record: the line it comes from, its fields and the message text.
+SHIPPED_RECORD = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("time", T.StringType()),
+    T.StructField("parsed_time", T.TimestampType()),
+    T.StructField("host", T.StringType()),
+    T.StructField("ident", T.StringType()),
+    T.StructField("pid", T.StringType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("environment", T.StringType()),
+    T.StructField("role", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
+# A line that does not parse, with where it came from.
+QUARANTINED_LINE = T.StructType(LOG_LINES.fields + [
+    T.StructField("host", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "machines": MACHINES,
     "log_files": LOG_FILES,
