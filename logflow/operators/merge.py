@@ -22,6 +22,8 @@ from logflow.session import checkpoint_root
 from logflow.sinks import fs
 
 ID_RANGE_WIDTH = 1 << 24
+# A range is written by so many tasks at most, each with ids next to each other.
+FILES_PER_RANGE = 8
 
 MERGED_ROW = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -49,13 +51,16 @@ def merge_by_msg_id(spark: SparkSession, messages: DataFrame, table: str,
     checkpoint_root(spark)
     batch = _with_range(unique_by_msg_id(format_log_rows(messages)), width)
     if fs.exists(spark, table):
-        touched = batch.select("id_range").distinct()
+        # Ids come from the raw messages, so nothing is decoded for them.
+        ids = _with_range(messages.select("msg_id"), width)
+        touched = ids.select("id_range").distinct()
         old = spark.read.schema(MERGED_ROW).parquet(table).join(touched, "id_range", "left_semi")
-        kept = old.join(batch.select("msg_id"), "msg_id", "left_anti")
+        kept = old.join(ids.select("msg_id"), "msg_id", "left_anti")
         merged = kept.unionByName(batch.select(*[f.name for f in MERGED_ROW.fields]))
     else:
         merged = batch
-    merged = merged.select(*[f.name for f in MERGED_ROW.fields]).checkpoint(eager=True)
+    part = F.floor(F.col("msg_id") / F.lit(width / FILES_PER_RANGE))
+    merged = merged.select(*[f.name for f in MERGED_ROW.fields]).repartition("id_range", part).checkpoint()
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("id_range")

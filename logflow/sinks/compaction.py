@@ -30,11 +30,11 @@ def compaction_plan(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> Data
 
 
 def compacted_rows(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    plan = broadcast_if_small(compaction_plan(rows, rows_per_file), MAX_SHARDS_BROADCAST)
-    spread = rows.join(plan, "shard").withColumn(
+    plan = compaction_plan(rows, rows_per_file)
+    files = plan.agg(F.sum("files")).first()[0] or 1
+    spread = rows.join(broadcast_if_small(plan, MAX_SHARDS_BROADCAST), "shard").withColumn(
         "_file", F.pmod(F.xxhash64(*LOG_COLUMNS), F.col("files")))
-    total = spread.sparkSession.sparkContext.defaultParallelism
-    return (spread.repartition(max(total, 1), "shard", "_file")
+    return (spread.repartition(files, "shard", "_file")
             .select(*LOG_COLUMNS, "shard"))
 
 
