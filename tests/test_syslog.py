@@ -8,6 +8,7 @@ from logflow.functions.syslog import infer_syslog_timestamp
 from logflow.operators.records import route
 from logflow.operators.syslog import parse_syslog, unmatched_lines
 from logflow.plans import lines as line_jobs
+from logflow.plans import ship
 from logflow.sources.tables import read_table
 from tests import plain_rules as ref
 
@@ -77,7 +78,7 @@ def test_parse_matches_plain_rules_on_tables(spark, sf001):
     for row in got.itertuples(index=False):
         pid = None if pd.isna(row.pid) else row.pid
         assert expected[(row.file_id, row.line_no)] == (row.time, row.host, row.ident, pid, row.message)
-    quarantined = line_jobs.quarantine_unmatched_lines(spark, sf001).count()
+    quarantined = ship.quarantine_unmatched_lines(spark, sf001).count()
     assert quarantined + len(got) == len(src)
 
 
