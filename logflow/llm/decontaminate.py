@@ -4,7 +4,7 @@
    rarest words of every item form the vocabulary.
 2. Documents are read as overlapping passages, weighted by inverse document
    frequency. A randomised range finder for their singular vectors takes one
-   pass over a bounded sample: every partition adds up its share of a small
+   more pass over all documents: every partition adds up its share of a small
    matrix.
 3. In a third pass, passages and items meet in the latent space. Where their
    cosine is high, the longest common subsequence of words decides; a looser
@@ -30,9 +30,7 @@ from logflow.llm.texts import map_columns, share_package
 ITEMS_PER_BLOCK = 5000
 RARE_WORDS = 12
 DIMENSIONS = 128
-# The latent space is fitted on about this many documents, chosen by a hash of
-# their text. Word counts and the search itself always cover all of them.
-FIT_DOCUMENTS = 20_000
+PAIRS_AT_ONCE = 32_768  # bounds the memory of a product
 PASSAGE_STEP = 16  # words; passages are twice as long and overlap by half
 MIN_COSINE = 0.3
 # Share of an item's words that must occur in order: alone, or with its answer.
@@ -101,22 +99,51 @@ def _passages(texts: list, index: dict) -> tuple[list, np.ndarray, np.ndarray, n
     return words, passages // room, passages % room, terms
 
 
-def _project(text: np.ndarray, step: np.ndarray, terms: np.ndarray, basis: np.ndarray) -> tuple:
-    """(first row of each passage, its vector, passage of each row)."""
-    new = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(step, prepend=-1))
-    vectors = np.add.reduceat(basis[terms], new, axis=0)
-    return new, vectors, np.repeat(np.arange(len(new)), np.diff(new, append=len(terms)))
+def _starts(text: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """The first row of each passage."""
+    return np.flatnonzero(np.diff(text, prepend=-1) | np.diff(step, prepend=-1))
+
+
+def _project(starts: np.ndarray, terms: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Each passage's vector, the sum over its words."""
+    sizes = np.diff(starts, append=len(terms))
+    vectors = basis[terms[starts]]
+    for k in range(1, sizes.max()):
+        longer = np.flatnonzero(sizes > k)
+        vectors[longer] += basis[terms[starts[longer] + k]]
+    return vectors
+
+
+def _shared_passages(starts: np.ndarray, terms: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word, word, passages that hold both), ordered by the first word; a word pairs with itself too."""
+    ends = np.repeat(np.append(starts[1:], len(terms)), np.diff(starts, append=len(terms)))
+    rows, pairs = np.arange(len(terms)), []
+    while len(rows):
+        pairs.append(terms[rows] * size + terms[rows + len(pairs)])
+        rows = rows[rows + len(pairs) < ends[rows]]
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    one, other = np.divmod(pairs, size)
+    mirrored = one != other
+    one, other, counts = (np.concatenate([a, b[mirrored]]) for a, b in ((one, other), (other, one), (counts, counts)))
+    order = np.argsort(one, kind="stable")
+    return one[order], other[order], counts[order]
 
 
 def _add_products(total: np.ndarray, texts: list, shared) -> None:
-    """Add the passages' share of (A'A) times a random matrix."""
+    """Add the passages' share of (A'A) times a random matrix.
+
+    A'A holds in how many passages two words meet. Pairs of words recur, so
+    they are counted before anything is multiplied.
+    """
     index, weights, random = shared.value
     _, text, step, terms = _passages(texts, index)
     if len(terms):
-        _, vectors, passage = _project(text, step, terms, random * weights[:, None])
-        order = np.argsort(terms, kind="stable")
-        terms, starts = np.unique(terms[order], return_index=True)
-        total[terms] += np.add.reduceat(vectors[passage[order]], starts, axis=0) * weights[terms, None]
+        pairs = _shared_passages(_starts(text, step), terms, len(index))
+        for at in range(0, len(pairs[0]), PAIRS_AT_ONCE):
+            one, other, counts = (column[at:at + PAIRS_AT_ONCE] for column in pairs)
+            new = np.flatnonzero(np.diff(one, prepend=-1))
+            products = random[other] * (counts * weights[one] * weights[other])[:, None]
+            total[one[new]] += np.add.reduceat(products, new, axis=0)
 
 
 def _match(item: dict, words: list, step: int) -> float:
@@ -140,7 +167,8 @@ def _search_columns(ids: list, texts: list, shared) -> tuple:
     words, text, step, terms = _passages(texts, index)
     found: dict[tuple, list] = {}
     if len(terms):
-        new, vectors, _ = _project(text, step, terms, basis)
+        new = _starts(text, step)
+        vectors = _project(new, terms, basis)
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         for passage, number in np.argwhere(vectors @ item_vectors.T >= MIN_COSINE):
             at, item = text[new[passage]], items[number]
@@ -196,9 +224,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
         weights = np.log((counts[-1] + 2) / (np.array([counts[known[word]] for word in index]) + 1))
         weights = weights.astype(np.float32)
         random = np.random.default_rng(0).standard_normal((len(index), min(DIMENSIONS, len(index))), np.float32)
-        share = int(1_000_000 * min(1, FIT_DOCUMENTS / max(counts[-1], 1)))
-        sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-        products = _sum_over(sample, partial(_add_products, shared=spark.sparkContext.broadcast((index, weights, random))),
+        products = _sum_over(texts, partial(_add_products, shared=spark.sparkContext.broadcast((index, weights, random))),
                              random.shape)
         # The items' own vectors belong to the space even if the corpus lacks them.
         own = np.zeros((len(items), len(index)))

@@ -177,6 +177,15 @@ def test_verbatim_and_reworded_benchmark_items_are_found(spark):
     assert decontaminate.common_length("abcbdab", "bdcaba") == 4
 
 
+def test_benchmark_search_learns_from_every_document(spark, monkeypatch):
+    passes, sum_over = [], decontaminate._sum_over
+    monkeypatch.setattr(decontaminate, "_sum_over", lambda df, *rest: passes.append(df.count()) or sum_over(df, *rest))
+    docs = spark.range(25_000).selectExpr("id doc_id", "concat('kan lord ', id) text")
+    benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
+    assert decontaminate.find_benchmark_passages(docs, benchmark).count() == 0
+    assert passes == [25_000, 25_000]
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title></head><body><nav><a href=x>Home</a> menu</nav>
       <div class="cookie-notice">We use cookies &amp; more of them for the good of all of you.</div>
