@@ -1,10 +1,10 @@
 """Removal of passages that repeat across a corpus, by runs of sentences.
 
-From every sentence on, the shortest run of several sentences with enough
-words is hashed. A run that occurs more than once keeps its first place, in
-order of document id and position; sentences covered by any later occurrence
-go. Runs overlap, so a repeated passage is covered from its first sentence to
-the last one that ends a run.
+For every sentence, the shortest runs of several sentences with enough words
+that start and that end there are hashed. A run that occurs more than once
+keeps its first place, in order of document id and position; sentences covered
+by any later occurrence go. Runs overlap, so a repeated passage is covered from
+its first sentence to its last.
 
 Only hashes and positions are shuffled. A run that a large part of the corpus
 shares is combined before the shuffle when its first place is sought, and its
@@ -53,14 +53,17 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def run_hashes(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """(start, end, two hashes) of the run that starts at each sentence with words."""
+    """(start, end, two hashes) of the shortest runs that start or end at each sentence with words."""
     words = [piece.lower().split() for piece in pieces]
     spoken = np.array([i for i, w in enumerate(words) if w], np.int64)
     ends = np.cumsum([len(words[i]) for i in spoken])
     before = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-    last = np.maximum(np.searchsorted(ends, before + MIN_WORDS), np.arange(len(spoken)) + MIN_SENTENCES - 1)
-    first = np.flatnonzero(last < len(spoken))
-    last = last[first]
+    places = np.arange(len(spoken))
+    last = np.maximum(np.searchsorted(ends, before + MIN_WORDS), places + MIN_SENTENCES - 1)
+    first = np.minimum(np.searchsorted(before, ends - MIN_WORDS, "right") - 1, places - MIN_SENTENCES + 1)
+    # A run that is the shortest from both of its ends counts once.
+    starting, ending = last < len(spoken), (first >= 0) & (last[first] != places)
+    first, last = (np.concatenate(ends) for ends in ((places[starting], first[ending]), (last[starting], places[ending])))
     own = np.fromiter((xxhash.xxh3_64_intdigest(" ".join(words[i]).encode("utf-8", "surrogatepass"))
                        for i in spoken), np.uint64, len(spoken))
     hashes = []

@@ -131,6 +131,13 @@ def test_repeated_passages_stay_in_the_first_document(spark):
     assert all("".join(span_dedup.sentences(t)) == (t or "") for _, t in ODD)
 
 
+def test_repeated_passages_go_up_to_their_last_sentence(spark):
+    passage = prose(8, 18).replace(".", "") + ". Pal mirdo tes ank. Ruk tan sel bor."
+    rows = [(i, prose(i, 40) + ".\n" + passage + "\n" + prose(70 + i, 40)) for i in (11, 12)] + [(13, passage)]
+    cut = {r.doc_id: r.text for r in span_dedup.cut_repeated_passages(table(spark, rows)).collect()}
+    assert "Ruk tan" not in cut[12] and cut[13] == ""
+
+
 def test_held_out_toxic_texts_are_found(spark):
     """Labels here are made up: "toxic" texts hold a few forms of two invented stems."""
     def text(i):
