@@ -13,7 +13,7 @@ occurrences meet that place in a join that Spark can split.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import regex
@@ -25,24 +25,34 @@ from logflow.llm.texts import map_columns
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
-# A longer sentence counts as several, cut from its start every so many words.
+# A longer sentence counts as several. It is cut after certain words, about one
+# in so many, so that the cuts fall alike wherever in it a passage starts.
 SENTENCE_WORDS = 20
+WORDS_PER_CUT = 16
 
 SENTENCE = regex.compile(r"[^.!?\n]*+[.!?\n]++\s*+|[^.!?\n]++")
-LONG_PIECE = regex.compile(rf"\s*+(?:\S++\s*+){{1,{SENTENCE_WORDS}}}+")
+WORD = regex.compile(r"\s*+\S++\s*+")
 
 # Odd numbers whose powers weigh the sentences of a run by their place in it.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
+@lru_cache(maxsize=100_000)
+def cut_after(word: str) -> bool:
+    return xxhash.xxh3_64_intdigest(word.lower().encode("utf-8", "surrogatepass")) % WORDS_PER_CUT == 0
+
+
 def sentences(text: str | None) -> list[str]:
     """Pieces that join to the whole text, each a sentence or a part of a long one."""
     pieces = []
     for sentence in SENTENCE.findall(text or ""):
-        if sentence.count(" ") < SENTENCE_WORDS:
+        words = sentence.split()
+        if len(words) <= SENTENCE_WORDS:
             pieces.append(sentence)
-        else:
-            pieces += LONG_PIECE.findall(sentence) or [sentence]
+            continue
+        spaced = WORD.findall(sentence)
+        cuts = [0, *(i for i, word in enumerate(spaced, 1) if cut_after(word.strip())), len(spaced)]
+        pieces += ["".join(spaced[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
     return pieces
 
 
@@ -59,8 +69,10 @@ def run_hashes(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarr
     ends = np.cumsum([len(words[i]) for i in spoken])
     before = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
     places = np.arange(len(spoken))
-    last = np.maximum(np.searchsorted(ends, before + MIN_WORDS), places + MIN_SENTENCES - 1)
-    first = np.minimum(np.searchsorted(before, ends - MIN_WORDS, "right") - 1, places - MIN_SENTENCES + 1)
+    # A long sentence without a cut is a run by itself.
+    further = np.where(ends - before > SENTENCE_WORDS, 0, MIN_SENTENCES - 1)
+    last = np.maximum(np.searchsorted(ends, before + MIN_WORDS), places + further)
+    first = np.minimum(np.searchsorted(before, ends - MIN_WORDS, "right") - 1, places - further)
     # A run that is the shortest from both of its ends counts once.
     starting, ending = last < len(spoken), (first >= 0) & (last[first] != places)
     first, last = (np.concatenate(ends) for ends in ((places[starting], first[ending]), (last[starting], places[ending])))

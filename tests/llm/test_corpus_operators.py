@@ -138,6 +138,13 @@ def test_repeated_passages_go_up_to_their_last_sentence(spark):
     assert "Ruk tan" not in cut[12] and cut[13] == ""
 
 
+def test_passages_inside_long_sentences_are_found_at_any_offset(spark):
+    passage = " ".join(f"{word}{i}" for i, word in enumerate(prose(8, 200).replace(".", "").split()))
+    rows = [(1, passage), (2, "three more words " + passage), (3, " ".join(["same"] * 30)), (4, " ".join(["same"] * 30))]
+    cut = {r.doc_id: r.text for r in span_dedup.cut_repeated_passages(table(spark, rows)).collect()}
+    assert cut[2].startswith("three more words") and len(cut[2].split()) < 60 and cut[4] == ""
+
+
 def test_held_out_toxic_texts_are_found(spark):
     """Labels here are made up: "toxic" texts hold a few forms of two invented stems."""
     def text(i):
