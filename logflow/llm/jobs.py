@@ -57,7 +57,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What remains of the documents that repeat passages of earlier ones."""
+    """Every document without the passages that earlier ones hold."""
     return span_dedup.cut_repeated_passages(read_corpus(spark, data_dir, "documents"))
 
 

@@ -99,7 +99,7 @@ def _cut_columns(ids: list, texts: list, covered: list) -> tuple:
     counts, removed, kept = [], [], []
     for text, ranges in zip(texts, covered):
         pieces = sentences(text)
-        gone = {i for r in ranges for i in range(r["start"], r["end"] + 1)}
+        gone = {i for r in ranges or () for i in range(r["start"], r["end"] + 1)}
         counts.append(len(pieces))
         removed.append(len(gone))
         kept.append("".join(piece for i, piece in enumerate(pieces) if i not in gone))
@@ -107,21 +107,21 @@ def _cut_columns(ids: list, texts: list, covered: list) -> tuple:
 
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_sentences, n_removed, text): the documents that lose sentences, with what remains.
+    """(id, n_sentences, n_removed, text): every document with what remains of its text.
 
-    Documents that keep their whole text have no row. Sentences are compared
-    with letters in lower case and white space joined. Null and empty texts
-    hold no passage. Ids are integers; rows without one are left out. Repeated
-    rows of one id are one document, so they do not repeat each other, and
-    each comes back. Other columns of ``docs`` play no part.
+    Sentences are compared with letters in lower case and white space joined.
+    Null texts come back empty. Ids are integers; rows without one keep their
+    text and are not compared. Repeated rows of one id are one document, so
+    they do not repeat each other, and each comes back. Other columns of
+    ``docs`` play no part.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    runs = map_columns(docs, _run_columns, "id long, start int, end int, h1 long, h2 long")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    runs = map_columns(docs.where("id is not null"), _run_columns, "id long, start int, end int, h1 long, h2 long")
     place = F.struct("id", "start")
     firsts = (runs.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first < last").select("h1", "h2", "first"))
     later = (runs.join(firsts, ["h1", "h2"]).where(place > F.col("first"))
              .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("covered")))
-    cut = map_columns(docs.join(later, "id"), partial(_cut_columns),
+    cut = map_columns(docs.join(later, "id", "left"), partial(_cut_columns),
                       "id long, n_sentences long, n_removed long, text string")
     return cut.withColumnRenamed("id", id_col)

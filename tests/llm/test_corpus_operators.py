@@ -123,11 +123,13 @@ def test_repeated_passages_stay_in_the_first_document(spark):
     passage = "Vorat el kim no. Pal mirdo tes ank lovi. Ruk tan sel bor min. Det oru fal mik zen. Hul gar pon tei."
     rows = [(i, prose(i, 90) + ".\n" + passage + "\n" + prose(70 + i, 60)) for i in (11, 12, 13)] + [(30, prose(30, 99))]
     cut = {r.doc_id: r for r in span_dedup.cut_repeated_passages(table(spark, rows)).collect()}
-    assert sorted(cut) == [12, 13]
-    for i in cut:
+    assert sorted(cut) == [11, 12, 13, 30]
+    assert all(cut[i].n_removed == 0 and cut[i].text == text for i, text in rows if i in (11, 30))
+    for i in (12, 13):
         assert "Ruk tan sel" not in cut[i].text and prose(70 + i, 60)[-100:] in cut[i].text
     odd = span_dedup.cut_repeated_passages(table(spark, ODD)).collect()
-    assert [r.doc_id for r in odd] == [5]  # a copy of 4; rows repeated under one id are one document
+    assert sorted((r.doc_id for r in odd), key=str) == sorted((i for i, _ in ODD), key=str)
+    assert [r.doc_id for r in odd if r.n_removed] == [5]  # a copy of 4; rows repeated under one id are one document
     assert all("".join(span_dedup.sentences(t)) == (t or "") for _, t in ODD)
 
 
