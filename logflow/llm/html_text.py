@@ -42,7 +42,6 @@ FUNCTION_WORDS = frozenset(
     "el los las una y es en de se no por con para su al lo como más o".split())
 
 LONG_CHARS = 140
-SHORT_CHARS = 40
 FUNCTION_SHARE = 0.15
 LINKED_SHARE = 0.5
 
@@ -120,25 +119,28 @@ def blocks(page: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def first_label(text: str, linked: int, evidence: int) -> int:
-    """The label a block earns by itself."""
+def dense(text: str) -> bool:
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?\"'()") in FUNCTION_WORDS for word in words) >= FUNCTION_SHARE * len(words)
+
+
+def first_label(text: str, linked: int, evidence: int, known_language: bool) -> int:
+    """The label a block earns by itself; function words only tell in a language whose words are known."""
     if evidence == BAD or linked > LINKED_SHARE * len(text):
         return BAD
     if evidence == GOOD:
         return GOOD
-    if len(text) < SHORT_CHARS:
-        return OPEN
-    words = text.lower().split()
-    dense = sum(word.strip(".,;:!?\"'()") in FUNCTION_WORDS for word in words) >= FUNCTION_SHARE * len(words)
     if len(text) >= LONG_CHARS:
-        return GOOD if dense else BAD
+        return GOOD if not known_language or dense(text) else BAD
     return OPEN
 
 
 def main_text(page: str | None) -> str:
     """The page's article, one line per block."""
     found = blocks(page or "")
-    labels = [first_label(*block) for block in found]
+    unlinked = [text for text, linked, evidence in found if evidence == OPEN and linked <= LINKED_SHARE * len(text)]
+    known_language = dense(" ".join(unlinked))
+    labels = [first_label(*block, known_language) for block in found]
     decided = [i for i, label in enumerate(labels) if label != OPEN]
     kept, following = [], 0
     for i, (text, _, _) in enumerate(found):

@@ -215,6 +215,11 @@ def test_main_text_of_pages(spark):
     assert found[1:4] == [(2, "", ""), (3, "u", ""), (3, "u", "plain")]
 
 
+def test_long_paragraphs_stay_in_languages_without_known_function_words():
+    paragraph = "Kissa istui ikkunalla ja katseli, kuinka lumi satoi hiljaa pihan puiden oksille. " * 3
+    assert html_text.main_text(f"<p>{paragraph}</p><p><a href=x>{paragraph}</a></p>") == paragraph.strip()
+
+
 def test_empty_tables(spark, vocabularies):
     none = table(spark, [])
     for result in (bpe.encode_texts(none, vocabularies[0]), token_counts.count_tokens(none, vocabularies[1]),
