@@ -180,6 +180,14 @@ def test_quality_statistics_and_verdicts(spark):
     assert quality.judge_quality(table(spark, ODD), None).count() == len(ODD)
 
 
+def test_texts_of_short_repeated_lines_are_dropped():
+    lines = lambda i: prose(i, 100).replace(".", "").replace(" ", "\n")  # made-up text of one-word lines
+    model = quality.fit([(prose(i, 100), 1) if i % 5 else (lines(i), 0) for i in range(400)])
+    texts = [prose(i, 120) for i in range(500, 540)] + [lines(i) for i in range(600, 640)]
+    *_, kept = quality._judge_columns(list(range(80)), texts, model)
+    assert kept.tolist() == [True] * 40 + [False] * 40
+
+
 def test_verbatim_and_reworded_benchmark_items_are_found(spark):
     items = [(n, prose(900 + n, 30 + 5 * n), None) for n in range(5)] + [(7, None, None), (8, "", None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string, doc_id long")
