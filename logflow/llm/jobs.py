@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm import (bpe, decontaminate, html_text, line_dedup, near_dedup, quality, span_dedup,
-                         token_counts, toxicity)
+from logflow.llm import (bpe, decontaminate, html_text, language_model, line_dedup, near_dedup, quality,
+                         span_dedup, token_counts, toxicity)
 from logflow.llm.texts import labelled_sample, read_corpus
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -22,14 +22,15 @@ CONTEXT_TOKENS = 1024
 
 # Documents whose id hashes to 0 are held out: no model learns from them.
 FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 
 
 def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _fold(doc_id):
-    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % FOLDS
+def _fold(doc_id, folds=FOLDS):
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +92,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies and whether it is the one to keep."""
     groups = near_dedup.near_duplicates(read_corpus(spark, data_dir, "documents"), shingle_words=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability by word frequency alone and by the language model."""
+    scores = language_model.score_texts(read_corpus(spark, data_dir, "documents"),
+                                        _fold(F.col("doc_id"), LANGUAGE_MODEL_FOLDS) != 0)
+    return scores.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

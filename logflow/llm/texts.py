@@ -22,6 +22,9 @@ ROWS_PER_BATCH = 1000
 # this small however many rows are labelled.
 ROWS_PER_LABEL = 3000
 
+# Texts are put together into pieces of work of about this many words.
+WORDS_AT_ONCE = 200_000
+
 # ASCII white space, the only characters that part words and pad lines.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -72,6 +75,17 @@ def map_columns(df: DataFrame, function: Callable[..., tuple], schema: str) -> D
     return df.mapInArrow(run, schema)
 
 
+def text_portions(texts: list[list]) -> list[tuple[int, int]]:
+    """Cuts split texts into stretches of about ``WORDS_AT_ONCE`` words; a longer text stands alone."""
+    cuts, size = [0], 0
+    for number, words in enumerate(texts):
+        if size and size + len(words) > WORDS_AT_ONCE:
+            cuts.append(number)
+            size = 0
+        size += len(words)
+    return list(zip(cuts, [*cuts[1:], len(texts)]))
+
+
 class WorkerCache:
     """Remembers a function's value per key, in two generations of bounded size.
 
