@@ -18,12 +18,11 @@ of all tasks are averaged.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
-from itertools import compress
+from itertools import compress, repeat
 from zlib import crc32
 
 import numpy as np
@@ -43,6 +42,7 @@ MINIBATCH = 1024
 STEP = 0.1
 ROUNDS = 4
 SMOOTHING = 0.1
+HIGHEST_SCORE = 80  # a larger exponent could leave the range of a float
 
 # Counts of words with at least this share of all tokens go to every worker: half a
 # million words at most. The others, none of which is frequent, are joined.
@@ -51,15 +51,21 @@ COMMON_SHARE = 1 / (1 << 19)
 # The end of a text is a token like a word, written as an empty one.
 END = b""
 
-# Words of over 64 bytes are replaced by a digest, so that no token is large.
-LONG_WORD = re.compile(rb"[^ \t-\r]{65,}")
+# Longer words (in bytes) are replaced by a digest, so that no token is large.
+LONGEST_WORD = 64
+
+
+def _short(word: bytes) -> bytes:
+    return word if len(word) <= LONGEST_WORD else sha256(word).hexdigest().encode() + word[-2:]
 
 
 def tokens_of(text: str | None) -> list[bytes]:
     """Words parted by ASCII white space, with A-Z in lower case, then the end."""
-    data = LONG_WORD.sub(lambda word: sha256(word[0]).hexdigest().encode() + word[0][-2:],
-                         (text or "").encode("utf-8").lower())
-    return [*data.split(), END]
+    words = (text or "").encode("utf-8").lower().split()
+    if max(map(len, words), default=0) > LONGEST_WORD:
+        words = list(map(_short, words))
+    words.append(END)
+    return words
 
 
 class Vocabulary:
@@ -79,13 +85,11 @@ class Vocabulary:
 
     def look_up(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each token's place among the common words (-1: none) and its class."""
-        find = self.index.get
-        places = np.fromiter((find(token, -1) for token in tokens), np.int32, len(tokens))
+        places = np.fromiter(map(self.index.get, tokens, repeat(-1)), np.int32, len(tokens))
         classes, rare = self.classes[places], places < 0
-        endings = {}
-        for ending in {token[-2:] for token in compress(tokens, rare.tolist())}:
-            endings[ending] = self.single + crc32(ending) % ENDINGS
-        classes[rare] = [endings[token[-2:]] for token in compress(tokens, rare.tolist())]
+        endings = [token[-2:] for token in compress(tokens, rare.tolist())]
+        class_of = {ending: self.single + crc32(ending) % ENDINGS for ending in set(endings)}
+        classes[rare] = np.fromiter(map(class_of.get, endings), np.int16, len(endings))
         return places, classes
 
     def contexts(self, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -122,48 +126,54 @@ class LogBilinear:
         return self
 
     def predict(self, before: np.ndarray) -> np.ndarray:
-        return sum(self.context[classes] * weight for classes, weight in zip(before, self.distance))
+        weighted = self.context * self.distance[:, None]
+        return sum(vectors.take(classes, axis=0) for vectors, classes in zip(weighted, before))
 
-    def log_shares(self, classes: np.ndarray, before: np.ndarray, at_once: int = 512) -> np.ndarray:
+    def log_shares(self, classes: np.ndarray, before: np.ndarray, at_once: int = 256) -> np.ndarray:
         """The natural log-probability of each class after those before it."""
-        result = np.empty(len(classes))
+        result, every = np.empty(len(classes)), np.ones(len(self.target), np.float32)
+        room = np.empty((at_once, len(self.target)), np.float32)
+        reach = np.sqrt((self.target ** 2).sum(axis=1).max())
         for begin in range(0, len(classes), at_once):
             part = slice(begin, begin + at_once)
-            scores = self.predict(before[:, part]) @ self.target.T + self.bias.T
-            own = scores[np.arange(len(scores)), classes[part]]
-            scores -= (top := scores.max(axis=1))[:, None]
-            result[part] = own - top - np.log(np.exp(scores, out=scores).sum(axis=1))
+            given, own = self.predict(before[:, part]), classes[part]
+            # No score is above this, so lowering all by what exceeds the limit keeps exponentials in range.
+            highest = np.sqrt((given ** 2).sum(axis=1).max()) * reach + self.bias.max()
+            lowered = self.bias - max(highest - HIGHEST_SCORE, 0)
+            scores = np.matmul(np.column_stack([given, np.ones(len(own), np.float32)]),
+                               np.column_stack([self.target, lowered]).T, out=room[:len(own)])
+            true = scores[np.arange(len(own)), own]
+            result[part] = true - np.log(np.exp(scores, out=scores) @ every)
         return result
 
     def learn(self, classes: np.ndarray, before: np.ndarray, shares: np.ndarray, draw: np.random.Generator) -> None:
         """One step of noise-contrastive estimation over a minibatch, which shares its noise."""
         noise = np.searchsorted(np.cumsum(shares), draw.random(NOISE)).clip(0, len(shares) - 1).astype(np.int16)
-        expected = np.log(NOISE * shares).astype(np.float32)
-        given = self.predict(before)
-        true = (given * self.target[classes]).sum(axis=1) + self.bias[classes, 0] - expected[classes]
-        drawn = given @ self.target[noise].T + self.bias[noise, 0] - expected[noise]
+        offset = self.bias[:, 0] - np.log(NOISE * shares).astype(np.float32)
+        given, own, drawn = self.predict(before), self.target.take(classes, axis=0), self.target[noise]
+        true = np.einsum("ij,ij->i", given, own) + offset[classes]
         up = 1 / (1 + np.exp(true.clip(-20, 20)))
-        down = -1 / (1 + np.exp(-drawn.clip(-20, 20)))
-        back = up[:, None] * self.target[classes] + down @ self.target[noise]
+        down = -1 / (1 + np.exp(-(given @ drawn.T + offset[noise]).clip(-20, 20)))
+        back = up[:, None] * own + down @ drawn
 
         size = len(shares)
-        target = _summed(classes, np.column_stack([given, np.ones_like(up)]) * up[:, None], size)
-        target += _summed(noise, np.column_stack([down.T @ given, down.sum(axis=0)]), size)
-        context = sum(_summed(c, back * weight, size) for c, weight in zip(before, self.distance))
-        distance = np.array([(back * self.context[c]).sum(axis=0) for c in before])
-        for weight, squares, slope in zip(self.weights(), self.squares,
-                                          [context, target[:, :-1], target[:, -1:], distance]):
-            slope = slope / len(classes)
+        target = _summed(classes, given * up[:, None], size) + _summed(noise, down.T @ given, size)
+        bias = np.bincount(classes, up, size) + np.bincount(noise, down.sum(axis=0), size)
+        sums = np.array([_summed(distant, back, size) for distant in before])
+        slopes = [(sums * self.distance[:, None]).sum(axis=0), target, bias[:, None], (sums * self.context).sum(axis=1)]
+        for weight, squares, slope in zip(self.weights(), self.squares, slopes):
+            slope = (slope / len(classes)).astype(np.float32)
             squares += (slope * slope).mean(axis=1, keepdims=True)
             weight += STEP * slope / np.sqrt(squares)
 
 
 def _summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Adds up the values of equal rows."""
-    order = np.argsort(rows, kind="stable")
-    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    counts = np.bincount(rows, minlength=size)
+    present = np.flatnonzero(counts)
     total = np.zeros((size, values.shape[1]), np.float32)
-    total[rows[order[starts]]] = np.add.reduceat(values[order], starts, axis=0)
+    ordered = values.take(np.argsort(rows, kind="stable"), axis=0)
+    total[present] = np.add.reduceat(ordered, (np.cumsum(counts) - counts)[present], axis=0)
     return total
 
 
@@ -182,9 +192,10 @@ def _train(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weights: n
             _, classes = vocabulary.look_up([token for tokens in split[begin:end] for token in tokens])
             before = vocabulary.contexts(classes, sizes)
             order = draw.permutation(len(classes))
+            mixed, mixed_before = classes[order], before[:, order]
             for first in range(0, len(order), MINIBATCH):
-                chosen = order[first:first + MINIBATCH]
-                model.learn(classes[chosen], before[:, chosen], vocabulary.shares, draw)
+                part = slice(first, first + MINIBATCH)
+                model.learn(mixed[part], mixed_before[:, part], vocabulary.shares, draw)
             learnt += len(classes)
     if learnt:
         flat = model.flat().astype(float)

@@ -54,8 +54,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from the driver's folder, where they see it.
 
-    On a cluster without such a folder the package must be installed.
+    On a cluster without such a folder the package must be installed. Matrix
+    products keep to one thread, as Spark runs a task on every core already.
     """
+    spark.sparkContext.environment.setdefault("OPENBLAS_NUM_THREADS", "1")
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(logflow.__file__).parents[1]))
 
 
