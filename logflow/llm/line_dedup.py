@@ -41,7 +41,9 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # The text's own hash tells apart different texts under a repeated id.
     identity = [F.col("id"), F.xxhash64("text").alias("version")]
     keys = (docs.where(F.col("id").isNotNull())
-            .select(*identity, F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+            # The hash is there before the lines are dealt out, so it is taken once a text and not once a line.
+            .select(*identity, F.split("text", "\n").alias("lines"))
+            .select("id", "version", F.posexplode("lines").alias("pos", "line"))
             .select("id", "version", "pos", line_key(F.col("line")).alias("key"))
             .where(F.char_length("key") >= min_chars)
             .select("id", "version", "pos", F.xxhash64("key").alias("h1"),
@@ -51,12 +53,16 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     dropped = (keys.join(shared, ["h1", "h2"]).where("id > keeper")
                .groupBy("id", "version").agg(F.collect_set("pos").alias("dropped")))
     lines = F.split("text", "\n")
-    positions = F.sequence(F.lit(0), F.size(lines) - 1)
+
+    def without_dropped(every: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "dropped")
+        return F.array_join(F.transform(kept, lambda i: F.get(every, i)), "\n")
+
     return (docs.select(*identity, "text", "carried").join(dropped, ["id", "version"], "left")
             .select(
                 F.col("id").alias(id_col),
                 F.size(lines).cast("long").alias("n_lines"),
                 F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-                F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(
-                    F.transform(F.array_except(positions, "dropped"), lambda i: F.get(lines, i)),
-                    "\n")).alias("text"), "carried"))
+                # As the variable of a lambda, the split text is there for every line and not split again.
+                F.when(F.col("dropped").isNull(), F.col("text"))
+                .otherwise(F.get(F.transform(F.array(lines), without_dropped), F.lit(0))).alias("text"), "carried"))

@@ -93,14 +93,21 @@ class WorkerCache:
 
     Keys still in use when the young generation fills up are found in the old
     one and move back; the rest are forgotten. One cache lives as long as its
-    Python worker, so frequent keys are computed once per worker.
+    Python worker, so frequent keys are computed once per worker. Workers go from
+    job to job, so only the cache used last keeps its values.
     """
 
+    in_use: WorkerCache | None = None
+
     def __init__(self, compute: Callable[[list], Iterable], size: int = 300_000):
         self.compute, self.size, self.young, self.old = compute, size, {}, {}
 
     def lookup(self, keys: list) -> Callable:
         """A function from each of ``keys`` to its value; missing ones are computed together."""
+        if WorkerCache.in_use is not self:
+            if WorkerCache.in_use:
+                WorkerCache.in_use.young, WorkerCache.in_use.old = {}, {}
+            WorkerCache.in_use = self
         if len(self.young) > self.size:
             self.young, self.old = {}, self.young
         missing = []

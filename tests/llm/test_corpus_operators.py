@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from logflow.llm import (bpe, decontaminate, html_text, line_dedup, near_dedup, quality, span_dedup, token_counts,
                          toxicity)
+from logflow.llm.texts import WorkerCache
 
 SCHEMA = "doc_id long, text string, id long, value string, pos int, h1 long, component string, path string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "vo", "za") for b in ("n", "rd", "st", "ll", "pe", "x")]
@@ -235,3 +236,18 @@ def test_empty_tables(spark, vocabularies):
                    span_dedup.cut_repeated_passages(none), toxicity.score_toxicity(none, None),
                    quality.judge_quality(none, None)):
         assert result.count() == 0
+
+
+def test_line_removal_takes_time_in_proportion_to_the_lines(spark):
+    lines = [f"made-up line number {i}" for i in range(200_000)]
+    docs = table(spark, [(1, lines[0]), (2, "\n".join(lines)), (3, "\n".join(lines[1:]))])
+    kept = {r.doc_id: (r.n_dropped, r.text) for r in line_dedup.drop_shared_lines(docs).collect()}
+    assert kept == {1: (0, lines[0]), 2: (1, "\n".join(lines[1:])), 3: (199_999, "")}
+
+
+def test_only_the_cache_used_last_keeps_its_values():
+    first, second = (WorkerCache(lambda keys: [key * 2 for key in keys]) for _ in range(2))
+    assert first.lookup([1, 2])(2) == 4
+    assert second.lookup([3])(3) == 6
+    assert not first.young and list(second.young) == [3]
+    assert first.lookup([1])(1) == 2
