@@ -8,38 +8,47 @@ that landed since.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.text import basename
 from logflow.operators.decode import decode_messages
-from logflow.operators.syslog import followed_files
+from logflow.operators.syslog import FOLLOWED_FILES, followed_files
 from logflow.plans.common import RUN_TO_END, job_root, table_stream, tables
-from logflow.schema import LOG_COLUMNS, LOG_ROW, QUARANTINED_LINE, SHIPPED_RECORD
-from logflow.sinks.tables import append_batch, ensure_table, read_table, table_path
-from logflow.streaming.queries import run_to_end
+from logflow.schema import LANDED_LINE, LINE_LOG_ROW, LOG_COLUMNS, LOG_ROW, QUARANTINED_LINE, SHIPPED_RECORD
+from logflow.sinks.tables import ensure_table, read_table, table_path
+from logflow.streaming.manifest import start_listing
+from logflow.streaming.queries import run_to_end, start_parquet
 from logflow.streaming.shipping import start_quarantine, start_shipping
 
 
-def landed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of followed files with their landing's host, path, tag and time."""
-    followed = followed_files(files).select("file_id", "host", "path", "tag", "landed_at")
-    return lines.select("file_id", "line_no", "value").join(followed, "file_id")
-
-
 def ship_landed(landed: DataFrame, machines: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
     """Ship what has landed so far; returns all published and all quarantined rows below ``base``."""
     spark = landed.sparkSession
     topic, quarantine = f"{base}/topic", table_path(base, "logs", "quarantine")
-    for query in start_shipping(landed, machines, topic, quarantine, f"{base}/_checkpoints/ship", RUN_TO_END):
+    for query in start_shipping(followed_files(landed), machines, topic, quarantine, f"{base}/_checkpoints/ship",
+                                RUN_TO_END):
         run_to_end(query)
     return read_table(spark, topic, SHIPPED_RECORD), read_table(spark, quarantine, QUARANTINED_LINE)
 
 
+def ship_listed(lines: DataFrame, files: DataFrame, machines: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Ship the streamed lines whose files are in the streamed manifest; the others wait below ``base``."""
+    run_to_end(start_listing(lines, files, f"{base}/landed", f"{base}/_checkpoints/landed", RUN_TO_END))
+    return ship_landed(_landed_stream(lines.sparkSession, base), machines, base)
+
+
+def _landed_stream(spark: SparkSession, base: str) -> DataFrame:
+    return spark.readStream.schema(LANDED_LINE).parquet(f"{base}/landed")
+
+
 def _ship(spark: SparkSession, data_dir: str, name: str, root: str | None) -> tuple[DataFrame, DataFrame, str]:
     base = job_root(spark, name, root)
-    files, machines = tables(spark, data_dir, "log_files", "machines")
-    return *ship_landed(landed_lines(table_stream(spark, data_dir, "log_lines"), files), machines, base), base
+    (machines,) = tables(spark, data_dir, "machines")
+    lines, files = table_stream(spark, data_dir, "log_lines"), table_stream(spark, data_dir, "log_files")
+    return *ship_listed(lines, files, machines, base), base
 
 
 def ship_syslog_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -70,6 +79,25 @@ def ship_quarantine_rates(spark: SparkSession, data_dir: str, root: str | None =
             .withColumn("rate", F.col("quarantined") / F.col("lines")))
 
 
+def line_outcomes(lines: DataFrame, base: str) -> DataFrame:
+    """What became of each of ``lines`` in the shipping run below ``base``.
+
+    ``held``: its file is not in the manifest; ``ignored``: its file is not one
+    of the followed ones; ``quarantined`` and ``shipped``, with the published value.
+    """
+    spark, keys = lines.sparkSession, ["file_id", "line_no"]
+    landed = read_table(spark, f"{base}/landed", LANDED_LINE)
+    ignored = landed.where(~basename(F.col("path")).isin(*FOLLOWED_FILES))
+    known = [(ignored, "ignored", F.lit(None)),
+             (read_table(spark, table_path(base, "logs", "quarantine"), QUARANTINED_LINE), "quarantined", F.lit(None)),
+             (read_table(spark, f"{base}/topic", SHIPPED_RECORD), "shipped", F.col("value"))]
+    outcomes = reduce(DataFrame.unionByName, [
+        rows.select(*keys, F.lit(outcome).alias("outcome"), value.cast("string").alias("value"))
+        for rows, outcome, value in known]).dropDuplicates(keys)
+    return lines.select(*keys).join(outcomes, keys, "left").select(
+        *keys, F.coalesce("outcome", F.lit("held")).alias("outcome"), "value")
+
+
 def load_shipped(shipped: DataFrame) -> DataFrame:
     """Decode shipped values as the load job does, keeping the source line key."""
     decoded = decode_messages(shipped.select("file_id", "line_no", "value"),
@@ -80,11 +108,13 @@ def load_shipped(shipped: DataFrame) -> DataFrame:
 def ship_and_load_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Landed files to the log table: ship, publish, decode and append.
 
-    Decoded rows are appended to logs.daily and returned with their line key.
+    The published messages are streamed into logs.daily, so a later run appends
+    new ones only. Its files hold the seven columns of a log table and the key
+    of the line that a row comes from, which other readers of the table do not see.
     """
-    published, _, base = _ship(spark, data_dir, "ship_and_load_end_to_end", root)
-    rows = load_shipped(published)
+    _, _, base = _ship(spark, data_dir, "ship_and_load_end_to_end", root)
     table = table_path(base, "logs", "daily")
     ensure_table(spark, table, LOG_ROW)
-    append_batch(rows.select(*LOG_COLUMNS), table)
-    return rows
+    published = spark.readStream.schema(SHIPPED_RECORD).parquet(f"{base}/topic")
+    run_to_end(start_parquet(load_shipped(published), table, f"{base}/_checkpoints/load", RUN_TO_END))
+    return read_table(spark, table, LINE_LOG_ROW)

@@ -81,6 +81,12 @@ SHIPPED_RECORD = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# A line with its file's manifest columns.
+LANDED_LINE = T.StructType(LOG_LINES.fields + LOG_FILES.fields[1:])
+
+# A log row with the landed line that it comes from.
+LINE_LOG_ROW = T.StructType(LOG_LINES.fields[:2] + LOG_ROW.fields)
+
 # A line that does not parse, with where it came from.
 QUARANTINED_LINE = T.StructType(LOG_LINES.fields + [
     T.StructField("host", T.StringType()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +50,11 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/logflow-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the driver's folder, where they see it.
+
+    On a cluster without such a folder the package must be installed.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logflow.plans import ship
 from logflow.schema import LOG_FILES, LOG_LINES, MACHINES, SHARDED_LOG_ROW
 from logflow.sinks.compaction import compact_shards
-from logflow.sinks.tables import append_batch, read_shards
+from logflow.sinks.tables import append_batch, read_shards, read_table
 
 LANDED = datetime(2024, 1, 2)
 FILES = [(1, "web-1", "/landing/web-1/a/auth.log", "system.auth", LANDED),
@@ -24,9 +24,9 @@ def _land(spark, folder, lines, mode="error"):
     spark.createDataFrame(lines, LOG_LINES).repartition(2).write.mode(mode).parquet(f"{folder}/log_lines.parquet")
 
 
-def _data(spark, folder, lines):
+def _data(spark, folder, lines, files=FILES):
     _land(spark, folder, lines)
-    spark.createDataFrame(FILES, LOG_FILES).write.parquet(f"{folder}/log_files.parquet")
+    spark.createDataFrame(files, LOG_FILES).write.parquet(f"{folder}/log_files.parquet")
     spark.createDataFrame(MACHINE, MACHINES).write.parquet(f"{folder}/machines.parquet")
     return folder
 
@@ -49,6 +49,36 @@ def test_published_values_and_restart(spark, scratch):
     assert resumed.count() == 3 and resumed.exceptAll(whole).count() == 0 and whole.count() == 3
 
 
+def test_lines_wait_for_their_manifest_row(spark, scratch):
+    data_dir, root = _data(spark, f"{scratch}/in", LINES + MORE, FILES[:1]), f"{scratch}/out"
+    lines = spark.createDataFrame(LINES + MORE, LOG_LINES)
+
+    def outcomes():
+        ship.ship_syslog_files(spark, data_dir, root)
+        return {(r.file_id, r.line_no): r.outcome for r in ship.line_outcomes(lines, root).collect()}
+
+    first = {(1, 1): "shipped", (1, 2): "quarantined", (1, 3): "quarantined"}
+    assert outcomes() == {(f, n): first.get((f, n), "held") for f, n, _ in LINES + MORE}
+    spark.createDataFrame(FILES[1:], LOG_FILES).write.mode("append").parquet(f"{data_dir}/log_files.parquet")
+    then = first | {(2, 1): "shipped", (2, 2): "shipped", (2, 3): "quarantined", (3, 1): "ignored", (3, 2): "ignored"}
+    assert outcomes() == then
+    late = ship.ship_syslog_files(spark, data_dir, root)
+    whole = ship.ship_syslog_files(spark, data_dir, f"{scratch}/whole")
+    assert late.count() == whole.count() == 3 and late.exceptAll(whole).count() == 0
+
+
+def test_loading_shipped_lines_again_adds_nothing(spark, scratch):
+    data_dir, root = _data(spark, f"{scratch}/in", LINES), f"{scratch}/out"
+    for lines, count in ((), 2), ((), 2), (MORE, 3):
+        if lines:
+            _land(spark, data_dir, lines, "append")
+        rows = ship.ship_and_load_end_to_end(spark, data_dir, root)
+        assert rows.count() == count == read_table(spark, f"{root}/logs/daily").count()
+    loaded = {(r.file_id, r.line_no): (r.time_original, r.host, r.message) for r in rows.collect()}
+    assert loaded == {(1, 1): ("Dec 31 23:59:58", "web-1", "hello"), (2, 1): ("Jan  1 00:00:01", "relay", 'a \\"b\\"'),
+                      (2, 2): ("Jan  1 00:00:03", "relay", "late")}
+
+
 def test_rejected_lines_are_set_aside(spark, scratch):
     data_dir = _data(spark, f"{scratch}/in", LINES)
     rejected = ship.quarantine_unmatched_lines(spark, data_dir, f"{scratch}/out")
