@@ -24,6 +24,7 @@ from logflow.sinks import fs
 ID_RANGE_WIDTH = 1 << 24
 # A range is written by so many tasks at most, each with ids next to each other.
 FILES_PER_RANGE = 8
+MOST_NAMED_RANGES = 1000
 
 MERGED_ROW = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -48,25 +49,43 @@ def _with_range(df: DataFrame, width: int) -> DataFrame:
 def merge_by_msg_id(spark: SparkSession, messages: DataFrame, table: str,
                     width: int = ID_RANGE_WIDTH) -> None:
     """Merge one batch of messages into ``table``."""
+    # Ids come from the raw messages, so nothing is decoded for them.
+    replace_rows(spark, unique_by_msg_id(format_log_rows(messages)), messages.select("msg_id"), table, width)
+
+
+def replace_rows(spark: SparkSession, rows: DataFrame, ids: DataFrame, table: str,
+                 width: int = ID_RANGE_WIDTH) -> None:
+    """Put ``rows``, one per msg_id of ``ids``, in place of the table's rows with those ids.
+
+    Only the id ranges that hold one of ``ids`` are read and written.
+    """
     checkpoint_root(spark)
-    batch = _with_range(unique_by_msg_id(format_log_rows(messages)), width)
+    merged = _with_range(rows, width).select(*MERGED_ROW.fieldNames())
     if fs.exists(spark, table):
-        # Ids come from the raw messages, so nothing is decoded for them.
-        ids = _with_range(messages.select("msg_id"), width)
-        touched = ids.select("id_range").distinct()
-        old = spark.read.schema(MERGED_ROW).parquet(table).join(touched, "id_range", "left_semi")
-        kept = old.join(ids.select("msg_id"), "msg_id", "left_anti")
-        merged = kept.unionByName(batch.select(*[f.name for f in MERGED_ROW.fields]))
-    else:
-        merged = batch
+        ids = _with_range(ids, width)
+        old = touched_rows(spark.read.schema(MERGED_ROW).parquet(table), ids)
+        merged = old.join(ids.select("msg_id"), "msg_id", "left_anti").unionByName(merged)
     part = F.floor(F.col("msg_id") / F.lit(width / FILES_PER_RANGE))
-    merged = merged.select(*[f.name for f in MERGED_ROW.fields]).repartition("id_range", part).checkpoint()
+    merged = merged.select(*MERGED_ROW.fieldNames()).repartition("id_range", part).checkpoint()
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("id_range")
      .parquet(table))
 
 
+def touched_rows(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The table's rows in the id ranges of ``ids``.
+
+    The ranges are named in the filter, so that no other folder is opened. More
+    than ``MOST_NAMED_RANGES`` are most of a table, which is then read whole.
+    """
+    touched = ids.select("id_range").distinct()
+    named = [row.id_range for row in touched.limit(MOST_NAMED_RANGES + 1).collect()]
+    if len(named) <= MOST_NAMED_RANGES:
+        return table.where(F.col("id_range").isin(named))
+    return table.join(touched, "id_range", "left_semi")
+
+
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The merged rows, without the partition column."""
     return spark.read.schema(MERGED_ROW).parquet(table).drop("id_range")

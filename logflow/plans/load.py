@@ -13,10 +13,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logflow.operators.decode import error_counts, format_log_rows
-from logflow.operators.merge import merge_by_msg_id, read_merged
+from logflow.operators.decode import STATUS_OK, error_counts, format_log_rows
+from logflow.operators.merge import merge_by_msg_id, read_merged, replace_rows
+from logflow.operators.messages import unique_by_msg_id
+from logflow.operators.repair import repair_errors
 from logflow.plans.common import RUN_TO_END, job_root, table_stream, tables
 from logflow.schema import LOG_COLUMNS, LOG_ROW
+from logflow.sinks import fs
 from logflow.sinks.tables import (
     overwrite_shards, read_shards, read_table, shard_row_counts, table_path,
     validate_suffix_pattern, with_day_window, with_shard,
@@ -118,6 +121,32 @@ def load_replay_safe_merge(spark: SparkSession, data_dir: str, root: str | None
     return read_merged(spark, table)
 
 
+def repair_error_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Repair the error rows of the table keyed by msg_id; return each error row and what became of it.
+
+    Repaired rows take the place of their error rows. Only id ranges with such
+    rows are rewritten, and a second run finds none.
+    """
+    base = job_root(spark, "repair_error_rows", root)
+    table = table_path(base, DATASET, "log_by_msg_id")
+    (messages,) = tables(spark, data_dir, "messages")
+    if not fs.exists(spark, table):
+        merge_by_msg_id(spark, messages, table)
+    repair_table(spark, table)
+    errors = unique_by_msg_id(format_log_rows(messages).where(F.col("status") != STATUS_OK))
+    return repair_errors(errors).select("msg_id", "publish_time", "repair", *LOG_COLUMNS)
+
+
+def repair_table(spark: SparkSession, table: str) -> int:
+    """Replace the error rows of ``table`` that can be repaired; returns how many there were."""
+    errors = read_merged(spark, table).where(F.col("status") != STATUS_OK).checkpoint()
+    repaired = repair_errors(errors).where(F.col("repair").isNotNull()).drop("repair").checkpoint()
+    count = repaired.count()
+    if count:
+        replace_rows(spark, repaired, repaired.select("msg_id"), table)
+    return count
+
+
 def read_all_shards(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All daily shard rows of the dataset as one table, with the shard's date."""
     _, table = _load(spark, data_dir, "read_all_shards", root, split=True)
