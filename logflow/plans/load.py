@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logflow.operators import restore
 from logflow.operators.decode import STATUS_OK, error_counts, format_log_rows
 from logflow.operators.merge import merge_by_msg_id, read_merged, replace_rows
 from logflow.operators.messages import unique_by_msg_id
@@ -21,7 +22,7 @@ from logflow.plans.common import RUN_TO_END, job_root, table_stream, tables
 from logflow.schema import LOG_COLUMNS, LOG_ROW
 from logflow.sinks import fs
 from logflow.sinks.tables import (
-    overwrite_shards, read_shards, read_table, shard_row_counts, table_path,
+    append_batch, ensure_table, overwrite_shards, read_shards, read_table, shard_row_counts, table_path,
     validate_suffix_pattern, with_day_window, with_shard,
 )
 from logflow.sinks.expiry import expire_shards
@@ -197,6 +198,25 @@ def archive_raw_messages(spark: SparkSession, data_dir: str, root: str | None =
     return archived_payloads(messages, f"{base}/archive")
 
 
+def restore_from_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Archive the topic as text, then rebuild the log table logs.daily from the archive alone."""
+    base = job_root(spark, "restore_from_archive", root)
+    archive, table = f"{base}/archive", table_path(base, DATASET, PREFIX)
+    run_to_end(start_archive(table_stream(spark, data_dir, "messages"), archive, f"{base}/_checkpoints/archive",
+                             trigger=RUN_TO_END))
+    restore_table(spark, archive, table)
+    return read_table(spark, table, LOG_ROW)
+
+
+def restore_table(spark: SparkSession, archive: str, table: str) -> None:
+    """Load every payload of a text archive into ``table``, which must not hold any rows yet."""
+    ensure_table(spark, table, LOG_ROW)
+    if not read_table(spark, table, LOG_ROW).isEmpty():
+        raise RuntimeError(f"table {table} still holds rows; restore into a new one")
+    payloads = restore.archived_payloads(restore.archive_lines(spark, archive))
+    append_batch(format_log_rows(payloads).select(*LOG_COLUMNS), table)
+
+
 def archived_payloads(messages: DataFrame, archive: str) -> DataFrame:
     """The payloads that the archive holds, after checking that it holds them all.
 
