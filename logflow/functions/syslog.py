@@ -17,6 +17,13 @@ SYSLOG_LINE = (
 )
 SYSLOG_GROUPS = {"time": 1, "host": 2, "ident": 3, "pid": 4, "message": 5}
 
+# Other formats that agents write, each with the groups it has of those above.
+PRIORITY_PREFIX = r"^<\d{1,3}>"
+ISO_LINE = (r"(?s)^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})) (\S+) ([^\s\[:]+)"
+            r"(?:\[(\d+)\])?:? *(.*)\z")
+FAIL2BAN_LINE = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) ([^\s\[:]+)\s*\[(\d+)\]: *(.*)\z"
+FAIL2BAN_GROUPS = {"time": 1, "ident": 2, "pid": 3, "message": 4}
+
 # English month abbreviations in calendar order, as syslog writes them.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]

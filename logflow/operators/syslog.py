@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.syslog import infer_syslog_timestamp, syslog_matches, syslog_parts
+from logflow.functions.syslog import (
+    FAIL2BAN_GROUPS, FAIL2BAN_LINE, ISO_LINE, PRIORITY_PREFIX, SYSLOG_GROUPS, infer_syslog_timestamp, syslog_field,
+    syslog_matches, syslog_parts,
+)
 from logflow.functions.text import basename
+from logflow.functions.timefmt import parse_event_time
 
 # The files the shipping agent follows, and the tag each one gets.
 FOLLOWED_FILES = {
@@ -42,6 +46,31 @@ def parse_syslog(lines: DataFrame, value_col: str = "value", keep: list[str] | N
     )
 
 
+def parse_other_formats(lines: DataFrame, anchor_col: str, keep: list[str]) -> DataFrame:
+    """Lines in another known format, with ``format``, the parts of a syslog record and ``own_time``.
+
+    ``pri``: a classic line behind a ``<priority>``, dated relative to
+    ``anchor_col``. ``iso``: the same parts with a full ISO time. ``fail2ban``:
+    that program's own format, which names no host. Other lines give no row.
+    """
+    value = F.col("value")
+    classic = F.regexp_replace(value, PRIORITY_PREFIX, "")
+    known = lines.withColumn("format", F.when(value.rlike(PRIORITY_PREFIX) & syslog_matches(classic), "pri")
+                             .when(value.rlike(ISO_LINE), "iso").when(value.rlike(FAIL2BAN_LINE), "fail2ban"))
+
+    def part(name: str) -> Column:
+        iso = F.regexp_extract(value, ISO_LINE, SYSLOG_GROUPS[name])
+        group = FAIL2BAN_GROUPS.get(name)
+        own = F.regexp_extract(value, FAIL2BAN_LINE, group) if group else F.lit(None)
+        found = F.when(F.col("format") == "pri", syslog_field(classic, name)).when(F.col("format") == "iso", iso).otherwise(own)
+        return F.nullif(found, F.lit("")) if name == "pid" else found
+
+    parsed = known.where("format is not null").select(*keep, "format", *[part(name).alias(name) for name in SYSLOG_GROUPS])
+    full = parse_event_time(F.translate("time", ",", "."))
+    return parsed.withColumn("own_time", F.when(
+        F.col("format") == "pri", infer_syslog_timestamp(F.col("time"), F.col(anchor_col))).otherwise(full))
+
+
 def unmatched_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines the grammar rejects, unchanged, so nothing is lost silently."""
     return lines.where(~F.coalesce(syslog_matches(F.col(value_col)), F.lit(False)))

@@ -17,11 +17,13 @@ from logflow.functions.text import basename
 from logflow.operators.decode import decode_messages
 from logflow.operators.syslog import FOLLOWED_FILES, followed_files
 from logflow.plans.common import RUN_TO_END, job_root, table_stream, tables
-from logflow.schema import LANDED_LINE, LINE_LOG_ROW, LOG_COLUMNS, LOG_ROW, QUARANTINED_LINE, SHIPPED_RECORD
+from logflow.schema import (
+    LANDED_LINE, LINE_LOG_ROW, LOG_COLUMNS, LOG_ROW, QUARANTINED_LINE, RECOVERED_RECORD, SHIPPED_RECORD,
+)
 from logflow.sinks.tables import ensure_table, read_table, table_path
 from logflow.streaming.manifest import start_listing
 from logflow.streaming.queries import run_to_end, start_parquet
-from logflow.streaming.shipping import start_quarantine, start_shipping
+from logflow.streaming.shipping import recover_records, start_quarantine, start_shipping
 
 
 def ship_landed(landed: DataFrame, machines: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
@@ -79,6 +81,27 @@ def ship_quarantine_rates(spark: SparkSession, data_dir: str, root: str | None =
             .withColumn("rate", F.col("quarantined") / F.col("lines")))
 
 
+def recover_quarantined_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish quarantined lines that are in another known format; returns those published.
+
+    Recovery follows the quarantine table as a stream, so each line is tried once.
+    """
+    *_, base = _ship(spark, data_dir, "recover_quarantined_lines", root)
+    files, machines = tables(spark, data_dir, "log_files", "machines")
+    lines = spark.readStream.schema(QUARANTINED_LINE).parquet(table_path(base, "logs", "quarantine"))
+    landed = lines.join(files.select("file_id", "tag", "landed_at"), "file_id")
+    run_to_end(start_parquet(recover_records(landed, machines), f"{base}/topic_recovered",
+                             f"{base}/_checkpoints/recover", RUN_TO_END))
+    return read_table(spark, f"{base}/topic_recovered", RECOVERED_RECORD)
+
+
+def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
+    """What is left in the quarantine of the shipping run below ``base``: recovered lines have gone."""
+    recovered = read_table(spark, f"{base}/topic_recovered", RECOVERED_RECORD).select("file_id", "line_no")
+    return read_table(spark, table_path(base, "logs", "quarantine"), QUARANTINED_LINE).join(
+        recovered, ["file_id", "line_no"], "left_anti")
+
+
 def line_outcomes(lines: DataFrame, base: str) -> DataFrame:
     """What became of each of ``lines`` in the shipping run below ``base``.
 

@@ -81,6 +81,10 @@ SHIPPED_RECORD = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# A published record of a line in another format than classic syslog.
+RECOVERED_RECORD = T.StructType(
+    SHIPPED_RECORD.fields[:2] + [T.StructField("format", T.StringType())] + SHIPPED_RECORD.fields[2:])
+
 # A line with its file's manifest columns.
 LANDED_LINE = T.StructType(LOG_LINES.fields + LOG_FILES.fields[1:])
 

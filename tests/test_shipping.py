@@ -79,6 +79,29 @@ def test_loading_shipped_lines_again_adds_nothing(spark, scratch):
                       (2, 2): ("Jan  1 00:00:03", "relay", "late")}
 
 
+def test_other_formats_leave_the_quarantine(spark, scratch):
+    lines = [(1, 1, "<13>Dec 31 23:59:58 relay su: x"), (1, 2, "2024-01-01T01:00:00.1234567+01:00 relay cron[5]: a\tb"),
+             (1, 3, "2024-01-01 02:03:04,567 fail2ban.actions [9]: Ban 192.0.2.1"), (1, 4, "junk"), (1, 5, "<13>junk"),
+             (2, 1, "2024-02-30T00:00:00Z relay cron: never"), (2, 2, "2024-01-01 02:03:04,567 fail2ban [9]: x"),
+             (3, 1, "<13>Dec 31 23:59:58 relay su: x"), (1, 6, "Jan  1 00:00:00 web-1 su: fine")]
+    data_dir, root = _data(spark, f"{scratch}/in", lines), f"{scratch}/out"
+    live = {"host": "web-1", "environment": "live", "role": "web"}
+    expected = {
+        (1, 1): ("pri", {"time": "Dec 31 23:59:58", "parsed_time": "2023-12-31 23:59:58", "ident": "su", "message": "x"} | live),
+        (1, 2): ("iso", {"time": "2024-01-01T01:00:00.1234567+01:00", "parsed_time": "2024-01-01 00:00:00",
+                         "ident": "cron", "pid": "5", "message": "a\tb"} | live),
+        (1, 3): ("fail2ban", {"time": "2024-01-01 02:03:04,567", "parsed_time": "2024-01-01 02:03:04",
+                              "ident": "fail2ban.actions", "pid": "9", "message": "Ban 192.0.2.1"} | live),
+        (2, 1): ("iso", {"time": "2024-02-30T00:00:00Z", "host": "relay", "ident": "cron", "message": "never"}),
+        (2, 2): ("fail2ban", {"time": "2024-01-01 02:03:04,567", "ident": "fail2ban", "pid": "9", "message": "x"}),
+    }
+    for _ in range(2):  # the second run finds nothing new
+        found = ship.recover_quarantined_lines(spark, data_dir, root).collect()
+        assert len(found) == 5 and {(r.file_id, r.line_no): (r.format, json.loads(r.value)) for r in found} == expected
+    assert {r.parsed_time for r in found if r.format == "iso"} == {None, datetime(2024, 1, 1, 0, 0, 0, 123456)}
+    assert {(r.file_id, r.line_no) for r in ship.quarantined_lines(spark, root).collect()} == {(1, 4), (1, 5)}
+
+
 def test_rejected_lines_are_set_aside(spark, scratch):
     data_dir = _data(spark, f"{scratch}/in", LINES)
     rejected = ship.quarantine_unmatched_lines(spark, data_dir, f"{scratch}/out")
