@@ -22,7 +22,7 @@ from logflow.operators.records import join_inventory_as_of
 from logflow.plans.common import RUN_TO_END, job_root, table_stream, tables
 from logflow.schema import MESSAGES
 from logflow.streaming.queries import run_to_end, start_parquet
-from logflow.streaming.state import latest_rows, start_updates
+from logflow.streaming.state import read_results, start_updates
 
 
 def dedup_stream(messages: DataFrame) -> DataFrame:
@@ -45,9 +45,8 @@ def stream_host_day_volume(spark: SparkSession, data_dir: str, root: str | None
               .agg(F.count(F.lit(1)).alias("messages"),
                    F.collect_set("ident").alias("_idents"))
               .select("host_key", "day", "messages", F.size("_idents").cast("long").alias("idents")))
-    run_to_end(start_updates(counts, f"{base}/updates", f"{base}/_checkpoint", RUN_TO_END))
-    return latest_rows(spark, f"{base}/updates",
-                       "host_key STRING, day DATE, messages BIGINT, idents BIGINT", ["host_key", "day"])
+    run_to_end(start_updates(counts, f"{base}/volume", ["host_key", "day"], f"{base}/_checkpoint", RUN_TO_END))
+    return read_results(spark, f"{base}/volume", "host_key STRING, day DATE, messages BIGINT, idents BIGINT")
 
 
 def stream_error_counts_per_minute(spark: SparkSession, data_dir: str,
@@ -59,11 +58,10 @@ def stream_error_counts_per_minute(spark: SparkSession, data_dir: str,
               .agg(F.count(F.lit(1)).alias("messages"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "status", "messages"))
-    run_to_end(start_updates(counts, f"{base}/updates", f"{base}/_checkpoint", RUN_TO_END))
-    return latest_rows(
-        spark, f"{base}/updates",
-        "window_start TIMESTAMP, window_end TIMESTAMP, status STRING, messages BIGINT",
-        ["window_start", "window_end", "status"])
+    run_to_end(start_updates(counts, f"{base}/errors", ["window_start", "window_end", "status"],
+                             f"{base}/_checkpoint", RUN_TO_END))
+    return read_results(
+        spark, f"{base}/errors", "window_start TIMESTAMP, window_end TIMESTAMP, status STRING, messages BIGINT")
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
