@@ -1,10 +1,15 @@
 """Login, ban and configuration reports over small made-up messages."""
 
 import json
+import re
+from collections import Counter
 from datetime import date, datetime, timedelta
+from fractions import Fraction
 
-from logflow.plans import history, load, security
+from logflow.operators.decode import format_log_rows
+from logflow.plans import drift, history, load, security
 from logflow.schema import MESSAGES
+from logflow.sources.tables import read_table
 
 NOON = datetime(2024, 1, 5, 12)
 
@@ -62,3 +67,31 @@ def test_event_days_fill_up_over_shards(spark, scratch):
     assert [tuple(r) for r in got] == [
         (date(2024, 1, 5), "daily_20240105", datetime(2024, 1, 5), datetime(2024, 1, 6), 3, 0.75),
         (date(2024, 1, 5), "daily_20240106", datetime(2024, 1, 6), datetime(2024, 1, 7), 1, 1.0)]
+
+
+def test_template_drift_follows_the_plain_rule(spark, sf001):
+    rows = {}
+    for r in format_log_rows(read_table(spark, sf001, "messages")).where("status = 'ok'").collect():
+        if r.host is not None and r.message is not None:
+            day = (r.time_stamp or r.publish_time).date()
+            rows[r.msg_id] = (r.host.strip().lower().split(".")[0], day, r.ident, re.sub("[0-9]+", "#", r.message))
+    counts, totals = Counter(rows.values()), Counter(row[:2] for row in rows.values())
+    week = [timedelta(days=n) for n in range(1, 8)]
+    expected = set()
+    for host, day in totals:
+        before = sum(totals[host, day - d] for d in week)
+        if totals[host, day] < 10 or before < 10:
+            continue
+        near = {(i, t) for h, d, i, t in by_host(counts, host) if day - week[-1] <= d <= day}
+        for ident, template in near:
+            share = Fraction(counts[host, day, ident, template], totals[host, day])
+            prev = Fraction(sum(counts[host, day - d, ident, template] for d in week), before)
+            if abs(share - prev) >= Fraction(1, 10):
+                expected.add((host, day, ident, template, float(share), float(prev)))
+    found = [tuple(r) for r in drift.host_template_drift(spark, sf001).collect()]
+    assert set(found) == expected and len(found) == len(expected) > 5
+    assert any(row[4] == 0 for row in found) and any(row[5] == 0 for row in found)
+
+
+def by_host(counts, host):
+    return [key for key in counts if key[0] == host]
