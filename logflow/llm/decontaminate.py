@@ -31,6 +31,7 @@ ITEMS_PER_BLOCK = 5000
 RARE_WORDS = 12
 DIMENSIONS = 128
 PAIRS_AT_ONCE = 32_768  # bounds the memory of a product
+COSINES_AT_ONCE = 1 << 22
 PASSAGE_STEP = 16  # words; passages are twice as long and overlap by half
 MIN_COSINE = 0.3
 # Share of an item's words that must occur in order: alone, or with its answer.
@@ -162,6 +163,14 @@ def _match(item: dict, words: list, step: int) -> float:
     return 0.0
 
 
+def _close_pairs(vectors: np.ndarray, item_vectors: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Passages and items whose vectors are near each other, found in slices of bounded size."""
+    step = max(1, COSINES_AT_ONCE // len(item_vectors))
+    for begin in range(0, len(vectors), step):
+        for passage, number in np.argwhere(vectors[begin:begin + step] @ item_vectors.T >= MIN_COSINE):
+            yield begin + passage, number
+
+
 def _search_columns(ids: list, texts: list, shared) -> tuple:
     index, basis, items, item_vectors = shared.value
     words, text, step, terms = _passages(texts, index)
@@ -170,7 +179,7 @@ def _search_columns(ids: list, texts: list, shared) -> tuple:
         new = _starts(text, step)
         vectors = _project(new, terms, basis)
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-        for passage, number in np.argwhere(vectors @ item_vectors.T >= MIN_COSINE):
+        for passage, number in _close_pairs(vectors, item_vectors):
             at, item = text[new[passage]], items[number]
             share = _match(item, words[at], step[new[passage]])
             if share:
@@ -193,6 +202,13 @@ def _items(rows, answers: bool) -> list[dict]:
     return items
 
 
+def _items_times(matrix: np.ndarray, item: np.ndarray, word: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The items' weighted words, given as (item, word) entries, times a matrix with a line per word."""
+    total = np.zeros((item[-1] + 1, matrix.shape[1]))
+    np.add.at(total, item, weight * matrix[word])
+    return total
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             item_id_col: str = "item_id", item_text_col: str = "text",
                             answer_col: str | None = None) -> DataFrame:
@@ -225,13 +241,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
         weights = weights.astype(np.float32)
         random = np.random.default_rng(0).standard_normal((len(index), min(DIMENSIONS, len(index))), np.float32)
         products = _sum_over(texts, partial(_add_products, shared=spark.sparkContext.broadcast((index, weights, random))),
-                             random.shape)
+                             random.shape).copy()
         # The items' own vectors belong to the space even if the corpus lacks them.
-        own = np.zeros((len(items), len(index)))
-        for row, item_words in zip(own, rarest):
-            row[[index[word] for word in item_words]] = weights[[index[word] for word in item_words]]
-        basis, _ = np.linalg.qr(products + own.T @ (own @ random))
-        vectors = own @ basis
+        item = np.repeat(np.arange(len(items)), [len(item_words) for item_words in rarest])
+        word = np.array([index[word] for item_words in rarest for word in item_words])
+        weight = weights[word, None].astype(float)
+        np.add.at(products, word, weight * _items_times(random, item, word, weight)[item])
+        basis, _ = np.linalg.qr(products)
+        vectors = _items_times(basis, item, word, weight)
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         shared = spark.sparkContext.broadcast(
             (index, (basis * weights[:, None]).astype(np.float32), items, vectors.astype(np.float32)))

@@ -251,3 +251,27 @@ def test_only_the_cache_used_last_keeps_its_values():
     assert second.lookup([3])(3) == 6
     assert not first.young and list(second.young) == [3]
     assert first.lookup([1])(1) == 2
+
+
+def test_benchmark_search_equals_comparing_every_passage_with_every_item(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "COSINES_AT_ONCE", 50)
+    items = [(i, prose(900 + i, 40)) for i in range(12)]
+    pick, rows = random.Random(8), []
+    for i in range(60):
+        words = prose(i, pick.randint(10, 300)).split()
+        for _, text in pick.sample(items, pick.randint(0, 2)):
+            # Some items are whole, some have lost or changed words.
+            at, changed = pick.randint(0, len(words)), pick.choice([0, 0, 0.1, 0.6])
+            words[at:at] = [pick.choice(WORDS) if pick.random() < changed else word for word in text.split()]
+        rows.append((i, " ".join(words)))
+    expected = set()
+    for item_id, text in items:
+        (item,) = decontaminate._items(spark.createDataFrame([(item_id, text)], "id long, text string").collect(), False)
+        for i, doc in rows:
+            words = decontaminate.words_of(doc)
+            steps = range(len(words) // decontaminate.PASSAGE_STEP + 1)
+            if any(decontaminate._match(item, words, step) for step in steps):
+                expected.add((i, item_id))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_benchmark_passages(table(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 20
