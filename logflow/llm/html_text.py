@@ -5,6 +5,10 @@ its share of linked text and its density of function words. Elements that
 exist to hold an article, or anything but one, are evidence as well. Short
 blocks without clear evidence stay undecided. In the second pass they take the
 label of the nearest decided blocks.
+
+Class names only hint at what an element holds. Blocks in elements named like
+surroundings are left out at first. Where nothing else is an article, the named
+element with the most text counts as if it had no such name.
 """
 
 from __future__ import annotations
@@ -28,9 +32,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-# Words in a class, id or role that name such surroundings.
+# Words in a class, id or role that name such surroundings. "no-sidebar" names none.
 NAMED_AROUND = regex.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|disclaimer|footer|header|"
+    r"(?<![a-z])(?<!(?<![a-z])(?:no|non|not|without|hide|hidden)[-_])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|disclaimer|footer|header|"
     r"masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|search|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", regex.I)
 
@@ -46,28 +50,33 @@ FUNCTION_SHARE = 0.15
 LINKED_SHARE = 0.5
 
 TOKEN = regex.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", regex.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
+    # A quote that is never closed ends with its tag.
+    r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*)>|([^<]+|<)", regex.S)
 NAMING = regex.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", regex.I)
 
+LINK = regex.compile(r"(?:^|\s)href\s*=", regex.I)
+HEADING_NAMES = regex.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])", regex.I)
+
 GOOD, BAD, OPEN = 1, -1, 0
 
 
-def blocks(page: str) -> list[tuple[str, int, int]]:
-    """(text, characters in links, evidence) per block, in page order."""
-    found: list[tuple[str, int, int]] = []
-    stack: list[tuple[str, int]] = []  # open elements with the evidence that holds inside
+def blocks(page: str) -> list[tuple[str, int, int, tuple]]:
+    """(text, characters in links, evidence, elements around it that are named like surroundings) per block."""
+    found: list[tuple[str, int, int, tuple]] = []
+    stack: list[tuple[str, int, tuple]] = []  # open elements with the evidence and the names that hold inside
     pieces: list[str] = []
     linked = links = 0
-    evidence = OPEN
+    evidence, hints = OPEN, ()
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, links
         # References are decoded before white space is joined: some stand for it.
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            found.append((text, linked, evidence))
+            found.append((text, linked, evidence, hints))
         pieces.clear()
-        linked = 0
+        linked = links = 0
 
     at, end = 0, len(page)
     while at < end and (token := TOKEN.match(page, at)):
@@ -81,16 +90,16 @@ def blocks(page: str) -> list[tuple[str, int, int]]:
             continue
         name = name.lower()
         if name == "a":
-            links = 0 if closing else 1
+            links = 0 if closing or not LINK.search(attributes) else 1
         if name not in INLINE:
             close_block()
         elif name in ("br", "img"):
             pieces.append(" ")
         if closing:
-            if any(open_name == name for open_name, _ in stack):
+            if any(open_name == name for open_name, *_ in stack):
                 while stack.pop()[0] != name:
                     pass
-                evidence = stack[-1][1] if stack else OPEN
+                evidence, hints = stack[-1][1:] if stack else (OPEN, ())
             continue
         if name in HIDDEN:
             rest = regex.compile(rf"</{regex.escape(name)}\s*>", regex.I).search(page, at)
@@ -101,20 +110,23 @@ def blocks(page: str) -> list[tuple[str, int, int]]:
             continue
         if name in VOID or attributes.endswith("/") and name in INLINE:
             continue
-        inside = evidence
+        inside, named_inside = evidence, hints
         named = " ".join("".join(groups) for groups in NAMING.findall(attributes)) if "=" in attributes else ""
+        if inside == GOOD:
+            named = HEADING_NAMES.sub("", named)  # an article has a header of its own
         if inside != BAD:
             if name in MAIN:
                 inside = GOOD
             elif name in AROUND or name == "header" and inside != GOOD:
                 inside = BAD
             elif named and name not in ("html", "body") and NAMED_AROUND.search(named):
-                inside = BAD
-        if inside != evidence:
+                named_inside = (*hints, at)
+        changed = (inside, named_inside) != (evidence, hints)
+        if changed:
             close_block()
-        if name not in INLINE or inside != evidence:
-            stack.append((name, inside))
-            evidence = inside
+        if name not in INLINE or changed:
+            stack.append((name, inside, named_inside))
+            evidence, hints = inside, named_inside
     close_block()
     return found
 
@@ -126,10 +138,10 @@ def dense(text: str) -> bool:
 
 def first_label(text: str, linked: int, evidence: int, known_language: bool) -> int:
     """The label a block earns by itself; function words only tell in a language whose words are known."""
-    if evidence == BAD or linked > LINKED_SHARE * len(text):
+    if evidence != OPEN:
+        return evidence
+    if linked > LINKED_SHARE * len(text):
         return BAD
-    if evidence == GOOD:
-        return GOOD
     if len(text) >= LONG_CHARS:
         return GOOD if not known_language or dense(text) else BAD
     return OPEN
@@ -138,6 +150,19 @@ def first_label(text: str, linked: int, evidence: int, known_language: bool) ->
 def main_text(page: str | None) -> str:
     """The page's article, one line per block."""
     found = blocks(page or "")
+    text = _chosen([(*block, BAD if hints else evidence) for *block, evidence, hints in found])
+    if text or not any(hints for *_, hints in found):
+        return text
+    # Nothing is left without the named elements, so one of them holds the article.
+    sizes: dict[tuple, int] = {}
+    for block, linked, evidence, hints in found:
+        if evidence != BAD and len(hints) == 1:
+            sizes[hints] = sizes.get(hints, 0) + len(block) - linked
+    largest = max(sizes, key=sizes.get, default=())
+    return _chosen([(*block, BAD if hints not in ((), largest) else evidence) for *block, evidence, hints in found])
+
+
+def _chosen(found: list[tuple[str, int, int]]) -> str:
     unlinked = [text for text, linked, evidence in found if evidence == OPEN and linked <= LINKED_SHARE * len(text)]
     known_language = dense(" ".join(unlinked))
     labels = [first_label(*block, known_language) for block in found]
