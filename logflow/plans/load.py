@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logflow.operators import restore
-from logflow.operators.decode import STATUS_OK, error_counts, format_log_rows
+from logflow.operators.decode import STATUS_OK, decode_messages, error_counts, format_log_rows
 from logflow.operators.merge import merge_by_msg_id, read_merged, replace_rows
 from logflow.operators.messages import unique_by_msg_id
 from logflow.operators.repair import repair_errors
+from logflow.operators.republish import payloads_of_rows
 from logflow.plans.common import RUN_TO_END, job_root, table_stream, tables
 from logflow.schema import LOG_COLUMNS, LOG_ROW
 from logflow.sinks import fs
@@ -27,7 +28,7 @@ from logflow.sinks.tables import (
 )
 from logflow.sinks.expiry import expire_shards
 from logflow.sinks.compaction import compact_shards
-from logflow.streaming.queries import run_to_end, start_archive, start_load
+from logflow.streaming.queries import run_to_end, start_archive, start_load, start_parquet
 
 DATASET = "logs"
 PREFIX = "daily"
@@ -198,6 +199,17 @@ def archive_raw_messages(spark: SparkSession, data_dir: str, root: str | None =
     return archived_payloads(messages, f"{base}/archive")
 
 
+def republish_from_log_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the rows of logs.daily as messages again; returns each payload and the row that it loads as."""
+    base, table = _load(spark, data_dir, "republish_from_log_table", root, split=False)
+    topic = f"{base}/republished"
+    rows = spark.readStream.schema(LOG_ROW).parquet(table)
+    run_to_end(start_parquet(payloads_of_rows(rows), topic, f"{base}/_checkpoints/republish", RUN_TO_END))
+    published = spark.read.schema("value STRING").parquet(topic)
+    return decode_messages(published.withColumn("payload", F.col("value")), "payload", keep=["value"]).select(
+        "value", *LOG_COLUMNS)
+
+
 def restore_from_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive the topic as text, then rebuild the log table logs.daily from the archive alone."""
     base = job_root(spark, "restore_from_archive", root)

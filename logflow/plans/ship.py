@@ -23,7 +23,7 @@ from logflow.schema import (
 from logflow.sinks.tables import ensure_table, read_table, table_path
 from logflow.streaming.manifest import start_listing
 from logflow.streaming.queries import run_to_end, start_parquet
-from logflow.streaming.shipping import recover_records, start_quarantine, start_shipping
+from logflow.streaming.shipping import recover_records, ship_records, start_quarantine, start_shipping
 
 
 def ship_landed(landed: DataFrame, machines: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
@@ -121,6 +121,25 @@ def line_outcomes(lines: DataFrame, base: str) -> DataFrame:
         *keys, F.coalesce("outcome", F.lit("held")).alias("outcome"), "value")
 
 
+RECORD_KEYS = ["host", "time", "ident", "pid", "message"]
+
+
+def reconcile(lines: DataFrame, files: DataFrame, machines: DataFrame, published: DataFrame) -> DataFrame:
+    """Records that the collected files hold more or less often than the topic's payloads (``value``).
+
+    A record is what shipping makes of a line, without the time it adds and the
+    inventory's columns. Lines an agent lost have fewer messages, repeated ones more.
+    """
+    followed = followed_files(files).select("file_id", "host", "path", "tag", "landed_at")
+    expected = ship_records(lines.join(followed, "file_id"), machines).select(*RECORD_KEYS)
+    payload = F.from_json("value", ", ".join(f"{key} STRING" for key in RECORD_KEYS))
+    found = published.select(payload.alias("record")).select("record.*")
+    both = expected.withColumns({"lines": F.lit(1), "messages": F.lit(0)}).unionByName(
+        found.withColumns({"lines": F.lit(0), "messages": F.lit(1)}))
+    return (both.groupBy(*RECORD_KEYS).agg(F.sum("lines").alias("lines"), F.sum("messages").alias("messages"))
+            .where("lines <> messages"))
+
+
 def load_shipped(shipped: DataFrame) -> DataFrame:
     """Decode shipped values as the load job does, keeping the source line key."""
     decoded = decode_messages(shipped.select("file_id", "line_no", "value"),

@@ -1,4 +1,4 @@
-"""Restoring the log table from its text archive, against a plain reading of the files."""
+"""Restoring the log table from its text archive, against a plain reading of the files; and the way back."""
 
 import json
 import random
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logflow.operators.decode import format_log_rows
 from logflow.operators.restore import archive_lines, archived_payloads
 from logflow.plans import load
-from logflow.schema import LOG_COLUMNS
+from logflow.schema import LOG_COLUMNS, LOG_ROW
 from logflow.sources.tables import read_table
 
 # Made-up lines: payloads, pieces of printed objects, and lone brackets.
@@ -59,3 +59,12 @@ def test_restored_table_equals_the_loaded_one(spark, sf001, scratch):
     assert intact.exceptAll(restored).count() == 0
     with pytest.raises(RuntimeError, match="still holds rows"):
         load.restore_table(spark, f"{scratch}/archive", f"{scratch}/logs/daily")
+
+
+def test_republished_rows_load_as_they_were(spark, sf001, scratch):
+    published = load.republish_from_log_table(spark, sf001, scratch)
+    table = spark.read.schema(LOG_ROW).parquet(f"{scratch}/logs/daily")
+    rows = published.select(*LOG_COLUMNS)
+    assert rows.count() == table.count() and rows.exceptAll(table).count() == table.exceptAll(rows).count() == 0
+    assert published.where("ident = 'Exception' and value is distinct from message").count() == 0
+    assert load.republish_from_log_table(spark, sf001, scratch).count() == table.count()

@@ -102,6 +102,17 @@ def test_other_formats_leave_the_quarantine(spark, scratch):
     assert {(r.file_id, r.line_no) for r in ship.quarantined_lines(spark, root).collect()} == {(1, 4), (1, 5)}
 
 
+def test_lost_and_repeated_lines_are_found(spark, scratch):
+    lines = LINES + MORE[:1] + [(1, 4, LINES[0][2])]  # a line that is there twice
+    data_dir = _data(spark, f"{scratch}/in", lines)
+    tables = [spark.createDataFrame(*t) for t in ((lines, LOG_LINES), (FILES, LOG_FILES), (MACHINE, MACHINES))]
+    published = ship.ship_syslog_files(spark, data_dir, f"{scratch}/out")
+    assert ship.reconcile(*tables, published).count() == 0
+    faulty = published.where("message <> 'late' and line_no <> 4").union(published.where("ident = 'cron'"))
+    found = {(r.host, r.pid, r.message, r.lines, r.messages) for r in ship.reconcile(*tables, faulty).collect()}
+    assert found == {("web-1", "7", "hello", 2, 1), ("relay", None, 'a "b"', 1, 2)}
+
+
 def test_rejected_lines_are_set_aside(spark, scratch):
     data_dir = _data(spark, f"{scratch}/in", LINES)
     rejected = ship.quarantine_unmatched_lines(spark, data_dir, f"{scratch}/out")
