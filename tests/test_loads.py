@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logflow.operators.decode import format_log_rows
 from logflow.operators.merge import merge_by_msg_id, read_merged
@@ -35,7 +36,7 @@ def test_table_schema_is_checked(spark, scratch):
     path = f"{scratch}/logs/daily"
     ensure_table(spark, path, LOG_ROW)
     ensure_table(spark, path, LOG_ROW)
-    other = LOG_ROW.add("extra", "string")
+    other = StructType([*LOG_ROW.fields]).add("extra", "string")
     with pytest.raises(SchemaMismatch):
         ensure_table(spark, path, other)
 
