@@ -116,9 +116,11 @@ def line_outcomes(lines: DataFrame, base: str) -> DataFrame:
              (read_table(spark, f"{base}/topic", SHIPPED_RECORD), "shipped", F.col("value"))]
     outcomes = reduce(DataFrame.unionByName, [
         rows.select(*keys, F.lit(outcome).alias("outcome"), value.cast("string").alias("value"))
-        for rows, outcome, value in known]).dropDuplicates(keys)
-    return lines.select(*keys).join(outcomes, keys, "left").select(
-        *keys, F.coalesce("outcome", F.lit("held")).alias("outcome"), "value")
+        for rows, outcome, value in known])
+    # A line that the tables hold twice has one outcome.
+    single = outcomes.groupBy(*keys).agg(F.min(F.struct("outcome", "value")).alias("found"))
+    return lines.select(*keys).join(single, keys, "left").select(
+        *keys, F.coalesce("found.outcome", F.lit("held")).alias("outcome"), "found.value")
 
 
 RECORD_KEYS = ["host", "time", "ident", "pid", "message"]
