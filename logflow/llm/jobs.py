@@ -71,8 +71,8 @@ def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFr
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics of every document and whether it is worth keeping."""
     docs = read_corpus(spark, data_dir, "documents")
-    labels = read_corpus(spark, data_dir, "labels").where(_fold(F.col("doc_id")) != 0)
-    model = quality.fit(labelled_sample(docs, labels, label_col="quality"))
+    learnt = _fold(F.col("doc_id")) != 0
+    model = quality.learn(docs.where(learnt), read_corpus(spark, data_dir, "labels").where(learnt))
     return quality.judge_quality(docs, model)
 
 

@@ -1,9 +1,9 @@
 """Quality filter: plain rules first, then an isolation forest on their statistics.
 
 An isolation forest cuts the space of rule statistics at random. Documents
-that few cuts suffice to isolate are anomalous. The forest is fitted on a
-bounded sample of labelled rows, and the labels set how short an average path
-may be before a document is dropped.
+that few cuts suffice to isolate are anomalous. Each tree draws its rows from
+all labelled ones, and all labels together set how short an average path may
+be before a document is dropped.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+FEATURES = ["word_length", "symbol_rate", "line_rate", "repeat_rate"]
 TREES = 100
 SUBSAMPLE = 256
 DEPTH = 8  # log2 of the subsample: deeper cuts no longer tell anomalies apart
@@ -70,17 +71,21 @@ def _features(stats: np.ndarray) -> np.ndarray:
 
 
 class Forest:
-    """Trees of random cuts, as arrays: node k has the children 2k+1 and 2k+2."""
+    """Trees of random cuts, as arrays: node k has the children 2k+1 and 2k+2.
 
-    def __init__(self, x: np.ndarray, seed: int = 7):
+    ``rows`` says how many rows each line of ``x`` stands for.
+    """
+
+    def __init__(self, x: np.ndarray, rows: np.ndarray, seed: int = 7):
         random = np.random.default_rng(seed)
         nodes = 2 ** (DEPTH + 1) - 1
         self.feature = np.zeros((TREES, nodes), np.int64)
         self.cut = np.full((TREES, nodes), np.inf)
         self.length = np.zeros((TREES, nodes))
+        ends = np.cumsum(rows)
         for tree in range(TREES):
-            rows = random.choice(len(x), min(SUBSAMPLE, len(x)), replace=False)
-            self._grow(x[rows], tree, 0, 0, random)
+            drawn = random.choice(ends[-1], min(SUBSAMPLE, ends[-1]), replace=False)
+            self._grow(x[np.searchsorted(ends, drawn, side="right")], tree, 0, 0, random)
 
     def _grow(self, x: np.ndarray, tree: int, node: int, depth: int, random) -> None:
         low, high = (x.min(0), x.max(0)) if len(x) else (np.zeros(1), np.zeros(1))
@@ -112,24 +117,56 @@ class Forest:
         return total / TREES
 
 
-def fit(rows: list[tuple[str | None, int]]) -> dict | None:
-    """A forest and its shortest acceptable path, from (text, good) rows.
+def _fit_profiles(x: np.ndarray, good: np.ndarray, rows: np.ndarray) -> dict | None:
+    """A forest and its shortest acceptable path, from features that so many ``rows`` of a label share.
 
-    Only rows that pass the base rules count. The cut-off is the one that
-    best divides the two labels. None when either label is missing.
+    The cut-off is the one that best divides the two labels. None when either
+    label is missing.
     """
-    stats = np.array([statistics(text) for text, _ in rows], np.int64).reshape(-1, 5)
-    passed = ~base_failed(stats)
-    good = np.array([bool(label) for _, label in rows], bool)[passed]
     if good.all() or not good.any():
         return None
-    x = _features(stats)[passed]
-    forest = Forest(x)
+    forest = Forest(x, rows)
     paths = forest.path_lengths(x)
     steps = np.unique(paths)
     cuts = np.append((steps[1:] + steps[:-1]) / 2, 0.0)
-    gains = [(paths[~good] < cut).mean() - (paths[good] < cut).mean() for cut in cuts]
-    return {"forest": forest, "shortest": float(cuts[int(np.argmax(gains))])}
+
+    def share_below(label: np.ndarray) -> np.ndarray:
+        order = np.argsort(paths[label])
+        below = np.append(0, np.cumsum(rows[label][order]))
+        return below[np.searchsorted(paths[label][order], cuts)] / below[-1]
+
+    return {"forest": forest, "shortest": float(cuts[int(np.argmax(share_below(~good) - share_below(good)))])}
+
+
+def fit(rows: list[tuple[str | None, int]]) -> dict | None:
+    """The model of a few (text, good) rows; only those that pass the base rules count."""
+    stats = np.array([statistics(text) for text, _ in rows], np.int64).reshape(-1, 5)
+    passed = ~base_failed(stats)
+    good = np.array([bool(label) for _, label in rows], bool)[passed]
+    return _fit_profiles(_features(stats)[passed], good, np.ones(len(good), np.int64))
+
+
+def _feature_columns(ids: list, texts: list) -> tuple:
+    stats = np.array([statistics(text) for text in texts], np.int64)
+    return ids, ~base_failed(stats), *_features(stats).T
+
+
+def labelled_profiles(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      label_col: str = "quality") -> DataFrame:
+    """(features, good, rows): how many labelled texts that pass the base rules have the same features and label."""
+    id_type = docs.schema[id_col].dataType.simpleString()
+    features = map_columns(docs.select(id_col, text_col), _feature_columns,
+                           f"id {id_type}, passed boolean, " + ", ".join(f"{name} long" for name in FEATURES))
+    known = labels.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("good"))
+    return features.where("passed").join(known, "id").groupBy(*FEATURES, "good").agg(F.count("*").alias("rows"))
+
+
+def learn(docs: DataFrame, labels: DataFrame, **columns: str) -> dict | None:
+    """The model of all labelled texts, whose features are few as they go in whole steps."""
+    profiles = labelled_profiles(docs, labels, **columns).toPandas().sort_values([*FEATURES, "good"])
+    return _fit_profiles(profiles[FEATURES].to_numpy(np.int64), profiles["good"].to_numpy(bool),
+                         profiles["rows"].to_numpy(np.int64))
 
 
 def _judge_columns(ids: list, texts: list, model) -> tuple:

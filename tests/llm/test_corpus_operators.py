@@ -165,6 +165,16 @@ def test_held_out_toxic_texts_are_found(spark):
     assert {r.score for r in toxicity.score_toxicity(table(spark, ODD), None).collect()} == {0.0}
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    docs = table(spark, [(i, prose(i % 50, 60) if i % 2 else "too short") for i in range(7000)])
+    labels = spark.range(7000).selectExpr("id as doc_id", "int(id % 4 = 1) as quality")
+    counts = {r.good: r.n for r in quality.labelled_profiles(docs, labels).groupBy("good").agg(
+        F.sum("rows").alias("n")).collect()}
+    assert counts == {True: 1750, False: 1750}
+    more = quality.labelled_profiles(docs.where("doc_id % 2 = 1"), labels.selectExpr("doc_id", "1 as quality"))
+    assert more.agg(F.sum("rows")).first()[0] == 3500
+
+
 def test_quality_statistics_and_verdicts(spark):
     def covered(words):
         windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
