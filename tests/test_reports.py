@@ -88,3 +88,12 @@ def test_sketches_within_five_percent(spark, sf001, decoded):
         for name, p in [("p50", 0.5), ("p90", 0.9), ("p99", 0.99)]:
             exact_q = values[int(np.ceil(p * len(values))) - 1]
             assert abs(q.loc[day, name] - exact_q) <= 0.05 * abs(exact_q) + 1e-9, (day, name)
+
+
+def test_masking_a_masked_message_changes_nothing(spark):
+    from logflow.plans.profile import masked_text
+    texts = ["worker 56 left", "a1b  x", "none here", " 7", "<*> 3\nx y"]  # made-up messages
+    df = spark.createDataFrame([(t,) for t in texts], "message string").select(masked_text(F.col("message")).alias("m"))
+    once = [r.m for r in df.collect()]
+    assert once == ["worker <*> left", "<*>  x", "none here", " <*>", "<*> <*> y"]
+    assert [r.m for r in df.select(masked_text(F.col("m")).alias("m")).collect()] == once
