@@ -18,6 +18,7 @@ from logflow.operators.decode import error_metrics, format_log_rows
 from logflow.schema import LOG_COLUMNS, LOG_ROW
 from logflow.sinks import fs
 from logflow.sinks.tables import ensure_table
+from logflow.sources.tables import spread_over_cores
 from logflow.streaming.queries import DECODE_METRICS, FLUSH_TRIGGER
 
 BATCH_RECORD = "batch BIGINT, day DATE, rows BIGINT, error_rows BIGINT, wall_s DOUBLE"
@@ -43,8 +44,9 @@ def start_recorded_load(messages: DataFrame, table: str, records: str, checkpoin
 
     def load(batch: DataFrame, number: int) -> None:
         begin, outcomes, times = time.monotonic(), Observation(), Observation()
-        rows = error_metrics(format_log_rows(batch.observe(times, F.min("publish_time").cast("string").alias("first"))),
-                             outcomes)
+        # One large file makes up a batch at times, and decoding takes longer than dealing out its rows.
+        timed = spread_over_cores(batch).observe(times, F.min("publish_time").cast("string").alias("first"))
+        rows = error_metrics(format_log_rows(timed), outcomes)
         rows.select(*LOG_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={number}")
         counts = outcomes.get
         if counts["messages"]:
