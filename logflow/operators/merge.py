@@ -61,12 +61,15 @@ def replace_rows(spark: SparkSession, rows: DataFrame, ids: DataFrame, table: st
     """
     checkpoint_root(spark)
     merged = _with_range(rows, width).select(*MERGED_ROW.fieldNames())
-    if fs.exists(spark, table):
+    replaces = fs.exists(spark, table)
+    if replaces:
         ids = _with_range(ids, width)
         old = touched_rows(spark.read.schema(MERGED_ROW).parquet(table), ids)
         merged = old.join(ids.select("msg_id"), "msg_id", "left_anti").unionByName(merged)
     part = F.floor(F.col("msg_id") / F.lit(width / FILES_PER_RANGE))
-    merged = merged.select(*MERGED_ROW.fieldNames()).repartition("id_range", part).checkpoint()
+    merged = merged.select(*MERGED_ROW.fieldNames()).repartition("id_range", part)
+    if replaces:  # the job reads the folders that it rewrites
+        merged = merged.checkpoint()
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("id_range")

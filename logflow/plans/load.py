@@ -135,7 +135,8 @@ def repair_error_rows(spark: SparkSession, data_dir: str, root: str | None = Non
     if not fs.exists(spark, table):
         merge_by_msg_id(spark, messages, table)
     repair_table(spark, table)
-    errors = unique_by_msg_id(format_log_rows(messages).where(F.col("status") != STATUS_OK))
+    # Error rows hold the raw payload, so nothing is escaped for them.
+    errors = unique_by_msg_id(format_log_rows(messages, escape=False).where(F.col("status") != STATUS_OK))
     return repair_errors(errors).select("msg_id", "publish_time", "repair", *LOG_COLUMNS)
 
 
