@@ -118,10 +118,15 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     runs = map_columns(docs.where("id is not null"), _run_columns, "id long, start int, end int, h1 long, h2 long")
     place = F.struct("id", "start")
-    firsts = (runs.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first < last").select("h1", "h2", "first"))
-    later = (runs.join(firsts, ["h1", "h2"]).where(place > F.col("first"))
-             .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("covered")))
+    # Two plain maxima tell whether there is a second place, in smaller rows than a second struct.
+    firsts = (runs.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max("id").alias("last_id"),
+                                           F.max("start").alias("last_start"))
+              .where("last_id > first.id or last_start > first.start").select("h1", "h2", "first"))
+    # Lengths are alike from run to run, so they take less room in the shuffle than ends.
+    lengths = runs.select("id", "start", (F.col("end") - F.col("start")).alias("length"), "h1", "h2")
+    covered = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
+    later = (lengths.join(firsts, ["h1", "h2"]).where(place > F.col("first"))
+             .groupBy("id").agg(F.collect_set(covered).alias("covered")))
     cut = map_columns(docs.join(later, "id", "left"), partial(_cut_columns),
                       "id long, n_sentences long, n_removed long, text string")
     return cut.withColumnRenamed("id", id_col)
