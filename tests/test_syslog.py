@@ -108,3 +108,10 @@ def test_year_matches_plain_rules_on_tables(spark, sf001):
 def test_routing(spark, tag, steps, parsed):
     row = route(spark.createDataFrame([(tag,)], "tag string")).first()
     assert (row.steps, row.parsed_tag, row.out_tag) == (steps, parsed, "ship")
+
+
+def test_a_time_is_cut_into_its_parts_once(spark):
+    lines = spark.range(1).selectExpr("cast(id as string) text", "timestamp_seconds(id) landed")
+    found = lines.select(infer_syslog_timestamp(F.col("text"), F.col("landed")).alias("found"))
+    plan = found._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("regexp_") == 1
