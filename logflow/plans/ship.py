@@ -36,10 +36,12 @@ def ship_landed(landed: DataFrame, machines: DataFrame, base: str) -> tuple[Data
     return read_table(spark, topic, SHIPPED_RECORD), read_table(spark, quarantine, QUARANTINED_LINE)
 
 
-def ship_listed(lines: DataFrame, files: DataFrame, machines: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
-    """Ship the streamed lines whose files are in the streamed manifest; the others wait below ``base``."""
-    run_to_end(start_listing(lines, files, f"{base}/landed", f"{base}/_checkpoints/landed", RUN_TO_END))
-    return ship_landed(_landed_stream(lines.sparkSession, base), machines, base)
+def ship_listed(spark: SparkSession, data_dir: str, machines: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Ship the new lines of ``data_dir`` whose files are in its manifest; the others wait below ``base``."""
+    lines, files = table_stream(spark, data_dir, "log_lines"), table_stream(spark, data_dir, "log_files")
+    run_to_end(start_listing(lines, files, *tables(spark, data_dir, "log_files"), f"{base}/landed",
+                             f"{base}/_checkpoints/landed", RUN_TO_END))
+    return ship_landed(_landed_stream(spark, base), machines, base)
 
 
 def _landed_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -49,8 +51,7 @@ def _landed_stream(spark: SparkSession, base: str) -> DataFrame:
 def _ship(spark: SparkSession, data_dir: str, name: str, root: str | None) -> tuple[DataFrame, DataFrame, str]:
     base = job_root(spark, name, root)
     (machines,) = tables(spark, data_dir, "machines")
-    lines, files = table_stream(spark, data_dir, "log_lines"), table_stream(spark, data_dir, "log_files")
-    return *ship_listed(lines, files, machines, base), base
+    return *ship_listed(spark, data_dir, machines, base), base
 
 
 def ship_syslog_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -5,6 +5,9 @@ manifest yet is held in the query's state until the row arrives, however long
 that takes, and then goes on once. The state keeps the lines that still wait
 and one manifest row per file, in a store that works from local disk and is
 saved with the query's checkpoint.
+
+Most files are listed before the query starts. Their lines are joined with the
+manifest as a plain table, and only the other lines go by way of the state.
 """
 
 from __future__ import annotations
@@ -61,17 +64,26 @@ class HoldUntilListed(StatefulProcessor):
         pass
 
 
-def lines_with_manifest(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Each streamed line once, with its file's host, path, tag and landing time, as soon as both are there."""
+def lines_with_manifest(lines: DataFrame, files: DataFrame, listed_before: DataFrame) -> DataFrame:
+    """Each streamed line once, with its file's host, path, tag and landing time, as soon as both are there.
+
+    ``files`` is the whole manifest as a stream, ``listed_before`` the same
+    table as it is now; a row that only the stream has is not missed.
+    """
     share_package(lines.sparkSession)
+    columns = LANDED_LINE.fieldNames()
+    manifest = F.min(F.struct("host", "path", "tag", "landed_at")).alias("manifest")
+    known = listed_before.groupBy("file_id").agg(manifest)
+    ready = lines.join(known, "file_id").select("file_id", "line_no", "value", "manifest.*").select(*columns)
+    others = lines.join(known, "file_id", "left_anti")
     listed = files.select("file_id", "host", "path", "tag", F.unix_micros("landed_at").alias("landed_at"))
-    both = lines.select("file_id", "line_no", "value").unionByName(listed, allowMissingColumns=True)
+    both = others.select("file_id", "line_no", "value").unionByName(listed, allowMissingColumns=True)
     landed = both.groupBy("file_id").transformWithState(
         HoldUntilListed(), f"file_id long, {LINE}, {MANIFEST}", outputMode="Append", timeMode="None")
-    return landed.withColumn("landed_at", F.timestamp_micros("landed_at")).select(*LANDED_LINE.fieldNames())
+    return ready.union(landed.withColumn("landed_at", F.timestamp_micros("landed_at")).select(*columns))
 
 
-def start_listing(lines: DataFrame, files: DataFrame, landed: str, checkpoint: str,
+def start_listing(lines: DataFrame, files: DataFrame, listed_before: DataFrame, landed: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Stream lines into the folder ``landed`` once their files are in the manifest."""
-    return start_parquet(lines_with_manifest(lines, files), landed, checkpoint, trigger)
+    return start_parquet(lines_with_manifest(lines, files, listed_before), landed, checkpoint, trigger)

@@ -6,9 +6,12 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from logflow.plans import ship
+from logflow.plans.common import RUN_TO_END, table_stream, tables
 from logflow.schema import LOG_FILES, LOG_LINES, MACHINES, SHARDED_LOG_ROW
 from logflow.sinks.compaction import compact_shards
 from logflow.sinks.tables import append_batch, read_shards, read_table
+from logflow.streaming.manifest import start_listing
+from logflow.streaming.queries import run_to_end
 
 LANDED = datetime(2024, 1, 2)
 FILES = [(1, "web-1", "/landing/web-1/a/auth.log", "system.auth", LANDED),
@@ -67,6 +70,16 @@ def test_lines_wait_for_their_manifest_row(spark, scratch):
     assert late.count() == whole.count() == 3 and late.exceptAll(whole).count() == 0
 
 
+def test_lines_of_files_listed_before_need_no_streamed_row(spark, scratch):
+    data_dir = _data(spark, f"{scratch}/in", LINES, FILES[:2])
+    spark.createDataFrame([], LOG_FILES).write.parquet(f"{scratch}/none/log_files.parquet")
+    lines, files = table_stream(spark, data_dir, "log_lines"), table_stream(spark, f"{scratch}/none", "log_files")
+    run_to_end(start_listing(lines, files, *tables(spark, data_dir, "log_files"), f"{scratch}/landed",
+                             f"{scratch}/checkpoint", RUN_TO_END))
+    landed = {(r.file_id, r.line_no, r.value, r.path, r.landed_at) for r in spark.read.parquet(f"{scratch}/landed").collect()}
+    assert landed == {(*line, FILES[line[0] - 1][2], LANDED) for line in LINES if line[0] < 3}
+
+
 def test_loading_shipped_lines_again_adds_nothing(spark, scratch):
     data_dir, root = _data(spark, f"{scratch}/in", LINES), f"{scratch}/out"
     for lines, count in ((), 2), ((), 2), (MORE, 3):
