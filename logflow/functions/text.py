@@ -15,6 +15,8 @@ SIMPLE_ESCAPES = [
     ("\\", "\\\\"),
     ('"', '\\"'),
     ("/", "\\/"),
+]
+CONTROL_ESCAPES = [
     ("\b", "\\b"),
     ("\f", "\\f"),
     ("\n", "\\n"),
@@ -22,28 +24,32 @@ SIMPLE_ESCAPES = [
     ("\t", "\\t"),
 ]
 
-# Code points still escaped as \uXXXX after the simple escapes: C0 controls,
+# Code points escaped as \uXXXX unless they have a two-character escape: C0 controls,
 # DEL and C1 controls, and the general punctuation and currency block.
 UNICODE_ESCAPE_CLASS = "[\\x00-\\x1f\\x7f-\\x9f\\u2000-\\u20ff]"
 
 
-def escape_simple(col: Column) -> Column:
-    """The two-character escapes, as a chain of ``replace`` calls."""
-    out = col
-    for raw, escaped in SIMPLE_ESCAPES:
-        out = F.replace(out, F.lit(raw), F.lit(escaped))
-    return out
+def _replaced(col: Column, escapes: list[tuple[str, str]]) -> Column:
+    for raw, escaped in escapes:
+        col = F.replace(col, F.lit(raw), F.lit(escaped))
+    return col
 
 
-def escape_rare(col: Column) -> Column:
-    """Escape the remaining rare code points as ``\\uXXXX`` (upper-case hex).
+def escape_json_text(col: Column) -> Column:
+    """Escape text the way a JSON string body is escaped for storage.
+
+    Backslash, quote and slash get a backslash; backspace, form feed,
+    newline, return and tab become two-character escapes; other C0 and C1
+    controls, DEL and U+2000-20FF become ``\\uXXXX`` (upper-case hex). NULL stays NULL.
 
-    Only values holding such a code point take this path: the text is cut
-    into runs of ordinary characters and single rare ones, and each rare one
-    is replaced. Other values pass through untouched.
+    Only values holding a control or another rare code point take the long path:
+    the text is cut into runs of ordinary characters and single rare ones, and
+    each rare one is replaced.
     """
+    simple = _replaced(col, SIMPLE_ESCAPES)
     pieces = F.regexp_extract_all(
-        col, F.lit(f"{UNICODE_ESCAPE_CLASS}|(?:(?!{UNICODE_ESCAPE_CLASS})[\\s\\S])+"), F.lit(0))
+        _replaced(simple, CONTROL_ESCAPES),
+        F.lit(f"{UNICODE_ESCAPE_CLASS}|(?:(?!{UNICODE_ESCAPE_CLASS})[\\s\\S])+"), F.lit(0))
     rare_escaped = F.array_join(
         F.transform(
             pieces,
@@ -54,17 +60,15 @@ def escape_rare(col: Column) -> Column:
         ),
         "",
     )
-    return F.when(col.rlike(UNICODE_ESCAPE_CLASS), rare_escaped).otherwise(col)
+    return F.when(col.rlike(UNICODE_ESCAPE_CLASS), rare_escaped).otherwise(simple)
 
 
-def escape_json_text(col: Column) -> Column:
-    """Escape text the way a JSON string body is escaped for storage.
+def json_may_need_escapes(payload: Column) -> Column:
+    """Whether a JSON text may hold a string that ``escape_json_text`` changes.
 
-    Backslash, quote and slash get a backslash; backspace, form feed,
-    newline, return and tab become two-character escapes; other C0 and C1
-    controls, DEL and U+2000-20FF become ``\\uXXXX``. NULL stays NULL.
+    Quotes, backslashes and controls within strings are written with a backslash.
     """
-    return escape_rare(escape_simple(col))
+    return payload.rlike(UNICODE_ESCAPE_CLASS.replace("[", "[/\\\\"))
 
 
 def trim_space(col: Column) -> Column:

@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.text import escape_rare, escape_simple
+from logflow.functions.text import escape_json_text, json_may_need_escapes
 from logflow.functions.timefmt import parse_event_time
 from logflow.schema import LOG_COLUMNS, PAYLOAD_STRING_KEYS
 from logflow.session import configure_session
@@ -91,8 +91,8 @@ def payload_is_object(value: Column) -> Column:
     return value.rlike(r"^[ \t\n\r]*\{")
 
 
-def _classified(df: DataFrame, value_col: str, escape: bool) -> DataFrame:
-    """Columns derived from ``_w``: validity, reason, raw and escaped fields."""
+def _classified(df: DataFrame, value_col: str) -> DataFrame:
+    """Columns derived from ``_w``: reason, decoded fields and whether any may need escapes."""
     w = F.col("_w")
     valid = payload_is_valid()
     is_object = payload_is_object(F.col(value_col))
@@ -100,17 +100,15 @@ def _classified(df: DataFrame, value_col: str, escape: bool) -> DataFrame:
         ~is_object, F.lit(REASON_NOT_OBJECT))
     for key in PAYLOAD_STRING_KEYS:
         kind = F.schema_of_variant(F.try_variant_get(w, _key_path(key), "variant"))
-        bad = kind.isNotNull() & ~kind.isin(*STRING_LIKE_TYPES)
+        bad = ~F.coalesce(kind, F.lit("VOID")).isin(*STRING_LIKE_TYPES)
         reason = reason.when(bad, F.lit(REASON_FIELD_PREFIX + key))
     cols = {
         "_reason": reason,
+        "_escapes": json_may_need_escapes(F.col(value_col)),
         "_pt": F.try_variant_get(w, _key_path("parsed_time"), "string"),
     }
     for key in PAYLOAD_STRING_KEYS:
-        raw = F.try_variant_get(w, _key_path(key), "string")
-        if escape:
-            raw = escape_simple(raw)
-        cols[f"_f_{key}"] = raw
+        cols[f"_f_{key}"] = F.try_variant_get(w, _key_path(key), "string")
     return df.withColumns(cols).drop("_w", "_marker")
 
 
@@ -129,7 +127,7 @@ def decode_messages(
     if keep is None:
         keep = [c for c in df.columns if c != value_col]
     parsed = parse_payloads(df.select(*keep, value_col), value_col)
-    classified = _classified(parsed, value_col, escape)
+    classified = _classified(parsed, value_col)
 
     ok = F.col("_reason").isNull()
     bad_status = F.when(F.col("_reason") == REASON_INVALID, F.lit(STATUS_PARSE_ERROR)).otherwise(
@@ -137,7 +135,7 @@ def decode_messages(
 
     def text_field(key: str) -> Column:
         col = F.col(f"_f_{key}")
-        return escape_rare(col) if escape else col
+        return F.when(F.col("_escapes"), escape_json_text(col)).otherwise(col) if escape else col
 
     row = F.struct(
         F.when(ok, F.lit(STATUS_OK)).otherwise(bad_status).alias("status"),

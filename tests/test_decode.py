@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from logflow.functions.text import escape_json_text
+from logflow.functions.text import escape_json_text, json_may_need_escapes
 from logflow.operators.decode import decode_messages, format_log_rows
 from logflow.schema import MESSAGES
 from logflow.sources.tables import read_table
@@ -76,6 +76,13 @@ def test_escape_cases(spark):
     assert got == [b for _, b in ESCAPE_CASES]
 
 
+def test_only_payloads_with_text_to_escape_are_searched_for_it(spark):
+    payloads = [(json.dumps({"host": text}, ensure_ascii=False), text != escaped)
+                for text, escaped in [*ESCAPE_CASES, ("plain [text], 1.5: x", "plain [text], 1.5: x")]]
+    df = spark.createDataFrame(payloads, "value string, changed boolean")
+    assert df.where(json_may_need_escapes(F.col("value")) != F.col("changed")).count() == 0
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(max_size=40), min_size=1, max_size=20))
 def test_escaped_text_decodes_back(spark, texts):
