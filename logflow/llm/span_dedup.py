@@ -6,19 +6,20 @@ keeps its first place, in order of document id and position; sentences covered
 by any later occurrence go. Runs overlap, so a repeated passage is covered from
 its first sentence to its last.
 
-Only hashes and positions are shuffled. A run that a large part of the corpus
-shares is combined before the shuffle when its first place is sought, and its
-occurrences meet that place in a join that Spark can split.
+Runs are hashed once and meet in one shuffle, as hashes and positions. Of a run
+that a batch of documents holds several times, only the first place is sent to
+where its hash belongs; the others are known to be repeats. So a run that a large
+part of the corpus shares does not gather in one task.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache, partial
 
 import numpy as np
-import regex
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logflow.llm.texts import map_columns
@@ -30,8 +31,10 @@ MIN_WORDS = 20
 SENTENCE_WORDS = 20
 WORDS_PER_CUT = 16
 
-SENTENCE = regex.compile(r"[^.!?\n]*+[.!?\n]++\s*+|[^.!?\n]++")
-WORD = regex.compile(r"\s*+\S++\s*+")
+# Unicode's white space. The \s of re also takes the separators \x1c to \x1f.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SENTENCE = re.compile(rf"[^.!?\n]*+[.!?\n]++[{SPACE}]*+|[^.!?\n]++")
+WORD = re.compile(rf"[{SPACE}]*+[^{SPACE}]++[{SPACE}]*+")
 
 # Odd numbers whose powers weigh the sentences of a run by their place in it.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -87,12 +90,28 @@ def run_hashes(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarr
     return spoken[first], spoken[last], hashes
 
 
+def _repeats(ids: np.ndarray, start: np.ndarray, h1: np.ndarray, h2: np.ndarray) -> np.ndarray:
+    """Whether each run also stands at an earlier place among the given ones."""
+    order = np.lexsort((start, ids, h2, h1))
+    ids, start, h1, h2 = (column[order] for column in (ids, start, h1, h2))
+    new = np.ones(len(order), bool)
+    new[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    repeats = np.empty(len(order), bool)
+    repeats[order] = (ids != ids[first]) | (start != start[first])
+    return repeats
+
+
 def _run_columns(ids: list, texts: list) -> tuple:
+    """Id, place, length and hashes of runs; repeats within the batch have their id and null as hashes."""
     runs = []
     for doc_id, text in zip(ids, texts):
         start, end, (h1, h2) = run_hashes(sentences(text))
-        runs.append([np.full(len(start), doc_id), start, end, h1, h2])
-    return tuple(np.concatenate(column) for column in zip(*runs))
+        # Lengths are alike from run to run, so they take less room in the shuffle than ends.
+        runs.append([np.full(len(start), doc_id), start, end - start, h1, h2])
+    ids, start, length, h1, h2 = (np.concatenate(column) for column in zip(*runs))
+    repeats = _repeats(ids, start, h1, h2)
+    return ids, start, length, np.where(repeats, ids, h1), np.ma.masked_array(h2, repeats)
 
 
 def _cut_columns(ids: list, texts: list, covered: list) -> tuple:
@@ -116,16 +135,10 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``docs`` play no part.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    runs = map_columns(docs.where("id is not null"), _run_columns, "id long, start int, end int, h1 long, h2 long")
-    place = F.struct("id", "start")
-    # Two plain maxima tell whether there is a second place, in smaller rows than a second struct.
-    firsts = (runs.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max("id").alias("last_id"),
-                                           F.max("start").alias("last_start"))
-              .where("last_id > first.id or last_start > first.start").select("h1", "h2", "first"))
-    # Lengths are alike from run to run, so they take less room in the shuffle than ends.
-    lengths = runs.select("id", "start", (F.col("end") - F.col("start")).alias("length"), "h1", "h2")
+    runs = map_columns(docs.where("id is not null"), _run_columns, "id long, start int, length int, h1 long, h2 long")
+    place = F.rank().over(Window.partitionBy("h1", "h2").orderBy("id", "start"))
     covered = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    later = (lengths.join(firsts, ["h1", "h2"]).where(place > F.col("first"))
+    later = (runs.withColumn("place", place).where("h2 is null or place > 1")
              .groupBy("id").agg(F.collect_set(covered).alias("covered")))
     cut = map_columns(docs.join(later, "id", "left"), partial(_cut_columns),
                       "id long, n_sentences long, n_removed long, text string")

@@ -148,6 +148,38 @@ def test_passages_inside_long_sentences_are_found_at_any_offset(spark):
     assert cut[2].startswith("three more words") and len(cut[2].split()) < 60 and cut[4] == ""
 
 
+def test_repeated_passages_equal_comparing_all_runs(spark):
+    """Across batches, tasks, repeats within a text and rows that share an id."""
+    pick = random.Random(3)
+    passages = [prose(i, 45) + "." for i in range(12)]
+    rows = [(i // 2 if i < 12 else i, "\n".join(pick.choices(passages, k=3)) + "\n" + prose(100 + i, 50)) for i in range(60)]
+    places = {}
+    for doc_id, text in rows:
+        pieces = span_dedup.sentences(text)
+        for start, end in zip(*(ends.tolist() for ends in span_dedup.run_hashes(pieces)[:2])):
+            run = tuple(" ".join(p.lower().split()) for p in pieces[start:end + 1] if p.strip())
+            places.setdefault(run, set()).add((doc_id, start, end))
+    gone = {(doc_id, i) for found in places.values() for doc_id, start, end in found
+            if (doc_id, start) > min(found)[:2] for i in range(start, end + 1)}
+    expected = [(doc_id, "".join(p for i, p in enumerate(span_dedup.sentences(text)) if (doc_id, i) not in gone))
+                for doc_id, text in rows]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        cut = span_dedup.cut_repeated_passages(table(spark, rows).repartition(3))
+        assert sorted((r.doc_id, r.text) for r in cut.collect()) == sorted(expected)
+    finally:
+        spark.conf.set(setting, before)
+    # Texts go through Python twice: once to find their runs, once to be cut.
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+
+
+def test_white_space_between_sentences_is_that_of_unicode():
+    spaces = "".join(chr(c) for c in range(0x110000) if chr(c).isspace() and chr(c) not in "\x1c\x1d\x1e\x1f")
+    assert span_dedup.sentences(f"One.{spaces}Two.\x1cThree") == [f"One.{spaces}", "Two.", "\x1cThree"]
+
+
 def test_held_out_toxic_texts_are_found(spark):
     """Labels here are made up: "toxic" texts hold a few forms of two invented stems."""
     def text(i):
